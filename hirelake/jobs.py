@@ -8,6 +8,7 @@ taken from the session, and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import reports
 from .plans import models
@@ -188,3 +189,173 @@ def boundary_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outline parsed into nested coordinates with counts and a validity flag."""
     from .functions.wkt import boundary_geometry as parse
     return parse(_t(spark, data_dir).borough_outlines)
+
+
+# ---- catalog ------------------------------------------------------------------------------
+
+def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every catalog line: pattern pass, period tokens, first date, extract id."""
+    from .sources.catalog import catalog_entries as entries
+    return entries(_t(spark, data_dir).url_catalog)
+
+
+def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract URLs that cannot be loaded by name, one row per reason."""
+    from .sources.catalog import catalog_rejects as rejects
+    return rejects(_t(spark, data_dir).url_catalog)
+
+
+def save_url_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract links of the listing pages, in page order; the text catalog is replaced."""
+    from .sources.catalog import extract_links, write_url_catalog
+    links = extract_links(_t(spark, data_dir).index_pages)
+    write_url_catalog(links, f"{warehouse_root(spark, data_dir)}/url_catalog")
+    return links
+
+
+# ---- extracts -----------------------------------------------------------------------------
+
+def read_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names and record fields of every current extract body."""
+    from .sources.extracts import read_csv_extracts as read
+    return read(_t(spark, data_dir).extract_lines)
+
+
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import header_layouts as layouts
+    return layouts(_t(spark, data_dir).extract_lines)
+
+
+def harmonize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import harmonize_headers as harmonize
+    return harmonize(_t(spark, data_dir).extract_lines)
+
+
+def parse_trip_times(spark: SparkSession, data_dir: str, month_first: bool = False) -> DataFrame:
+    from .operators.harmonize import parse_trip_times as parse
+    return parse(_t(spark, data_dir).extract_lines, month_first)
+
+
+def coerce_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import coerce_trip_types as coerce
+    return coerce(_t(spark, data_dir).extract_lines)
+
+
+def isolate_bad_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import isolate_bad_extracts as isolate
+    return isolate(_t(spark, data_dir).extract_lines)
+
+
+def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import extract_quality_report as report
+    return report(_t(spark, data_dir).extract_lines)
+
+
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import extract_profile as profile
+    return profile(_t(spark, data_dir).extract_lines)
+
+
+# ---- manifests ----------------------------------------------------------------------------
+
+def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of current extracts as one JSON object, written to the warehouse."""
+    from .operators.harmonize import extract_profile as profile
+    from .sources.manifest import manifest_body, unique_profile, write_manifest as write
+    body = manifest_body(unique_profile(profile(_t(spark, data_dir).extract_lines)))
+    path = f"{warehouse_root(spark, data_dir)}/manifest.json"
+    write(body, path)
+    return spark.read.text(path).select(F.col("value").alias("body"))
+
+
+def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of every stored manifest body; unparseable bodies are reported to the warehouse."""
+    from .sources.manifest import read_manifest as read, unparsed_manifests
+    m = _t(spark, data_dir).manifest_files
+    replace_table(unparsed_manifests(m), f"{warehouse_root(spark, data_dir)}/manifest_unparsed")
+    return read(m)
+
+
+def merge_manifests(spark: SparkSession, data_dir: str, mode: str = "merge") -> DataFrame:
+    from .sources.manifest import merge_manifests as merge
+    return merge(_t(spark, data_dir).manifest_files, mode)
+
+
+def select_extracts_by_manifest(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                                hi: str = ALL_DAYS[1]) -> DataFrame:
+    from .sources.manifest import select_extracts_by_manifest as select
+    return select(_t(spark, data_dir).manifest_files, lo, hi)
+
+
+def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.harmonize import extract_profile as profile
+    from .sources.manifest import manifest_reconcile as reconcile
+    t = _t(spark, data_dir)
+    return reconcile(t.manifest_files, profile(t.extract_lines))
+
+
+# ---- staging ------------------------------------------------------------------------------
+
+def _staging_table(spark: SparkSession, data_dir: str) -> str:
+    """The managed staging table, seeded once from the source staging rows, by export."""
+    from .plans.staging import write_staging
+    path = f"{warehouse_root(spark, data_dir)}/staged_trips"
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        write_staging(_t(spark, data_dir).staged_trips, path)
+    return path
+
+
+def stage_trips(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Stage extracts by their earliest start date; their exports replace any earlier copy."""
+    from .plans.staging import stage_trips as stage, write_staging
+    run = stage(_t(spark, data_dir).extract_lines, lo, hi)
+    wh = warehouse_root(spark, data_dir)
+    replace_table(run.rejects, f"{wh}/stage_rejects")
+    write_staging(run.rows(), _staging_table(spark, data_dir))
+    return run.rows()
+
+
+def stage_trips_by_manifest(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                            hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Stage the extracts the merged manifest dates in [lo, hi], as the warehouse load chooses them."""
+    from .plans.staging import stage_trips_by_manifest as stage, write_staging
+    from .sources.manifest import select_extracts_by_manifest as select
+    t = _t(spark, data_dir)
+    run = stage(t.extract_lines, select(t.manifest_files, lo, hi))
+    replace_table(run.rejects, f"{warehouse_root(spark, data_dir)}/stage_rejects")
+    write_staging(run.rows(), _staging_table(spark, data_dir))
+    return run.rows()
+
+
+def replace_export_partitions(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                              hi: str = ALL_DAYS[1], mode: str = "replace") -> DataFrame:
+    """Staging rows after reloading [lo, hi]: reloaded exports replace their earlier rows."""
+    from .plans.staging import stage_trips as stage, upsert_exports, write_staging, read_staging
+    t = _t(spark, data_dir)
+    new_rows = stage(t.extract_lines, lo, hi).rows()
+    if mode == "append":
+        return upsert_exports(t.staged_trips, new_rows, "append")
+    path = _staging_table(spark, data_dir)
+    write_staging(new_rows, path)
+    return read_staging(spark, path)
+
+
+# ---- seeds and outlines -------------------------------------------------------------------
+
+def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored outline table from the outline rows, both columns as text."""
+    from .sources.seeds import load_boundaries as load
+    return load(_t(spark, data_dir).borough_outlines, f"{warehouse_root(spark, data_dir)}/dim_geospatial")
+
+
+def load_station_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .sources.seeds import load_station_seed as load
+    return load(_t(spark, data_dir).station_boroughs, f"{warehouse_root(spark, data_dir)}/dim_boroughs")
+
+
+def load_population_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .sources.seeds import load_population_seed as load
+    return load(_t(spark, data_dir).borough_population, f"{warehouse_root(spark, data_dir)}/dim_population")
