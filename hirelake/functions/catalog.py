@@ -34,35 +34,30 @@ def period_tokens(url: Column | str) -> Column:
     return F.regexp_extract_all(_c(url), F.lit(PERIOD_TOKEN), F.lit(0))
 
 
-def _month_map() -> Column:
-    pairs = []
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        pairs += [F.lit(name[:3]), F.lit(i)]
-    full = []
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        full += [F.lit(name), F.lit(i)]
-    return F.create_map(*pairs), F.create_map(*full)
-
-
 def token_date(token: Column | str) -> Column:
     """Date of one period token: day, English month name, year; NULL if not a real date.
 
     Three letters read as a short month name and four to nine as a full name, in any case.
     Two-digit years 69-99 mean 19xx and 00-68 mean 20xx; a year needs two or four digits.
+    The token's parts are bound once through a lambda so that no part is re-derived.
     """
-    t = _c(token)
-    day = F.regexp_extract(t, r"^([0-9]{1,2})", 1)
-    mon = F.lower(F.regexp_extract(t, r"^[0-9]{1,2}([a-zA-Z]{3,9})", 1))
-    yr = F.regexp_extract(t, r"([0-9]{2,4})$", 1)
-    short, full = _month_map()
-    month = F.when(F.length(mon) == 3, short[mon]).otherwise(full[mon])
-    yr_i = yr.try_cast("int")
-    year = (F.when(F.length(yr) == 4, yr_i)
-             .when((F.length(yr) == 2) & (yr_i >= 69), yr_i + 1900)
-             .when(F.length(yr) == 2, yr_i + 2000))
-    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
-                       F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(year.isNotNull() & month.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    parts = F.array(F.struct(
+        F.regexp_extract(_c(token), r"^([0-9]{1,2})", 1).alias("d"),
+        F.lower(F.regexp_extract(_c(token), r"^[0-9]{1,2}([a-zA-Z]{3,9})", 1)).alias("m"),
+        F.regexp_extract(_c(token), r"([0-9]{2,4})$", 1).alias("y")))
+    short = F.lit([m[:3] for m in MONTH_NAMES])
+    full = F.lit(MONTH_NAMES)
+
+    def to_date(p: Column) -> Column:
+        pos = F.when(F.length(p["m"]) == 3, F.array_position(short, p["m"])).otherwise(
+            F.array_position(full, p["m"]))
+        y = p["y"].try_cast("int")
+        year = (F.when(F.length(p["y"]) == 4, y).when(F.length(p["y"]) == 2,
+                                                      y + F.when(y >= 69, 1900).otherwise(2000)))
+        text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), pos.cast("string"), p["d"])
+        return F.when((pos > 0) & year.isNotNull(), text.try_cast("date"))
+
+    return F.transform(parts, to_date)[0]
 
 
 def first_period_date(url: Column | str) -> Column:

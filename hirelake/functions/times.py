@@ -1,9 +1,11 @@
 """Parsing trip time text into wall-clock ``TIMESTAMP_NTZ`` values.
 
 Accepted shapes: ``d/M/yyyy H:mm[:ss]`` (day first unless ``month_first``) and
-``yyyy-M-d H:mm[:ss]``, after removing surrounding blanks. Values are assembled from their
-parts with ``try_make_timestamp_ntz``, so impossible dates give NULL instead of rolling
-over, and no session time zone is involved.
+``yyyy-M-d H:mm[:ss]``, after removing surrounding blanks. A slash date is rewritten into
+the ISO order and the text is then cast with ``try_cast(... AS TIMESTAMP_NTZ)``: impossible
+dates and times give NULL instead of rolling over, and no session time zone is involved.
+Each text is matched by one shape test and at most one rewrite, which keeps the generated
+code small where many columns are parsed in one stage.
 """
 
 from __future__ import annotations
@@ -11,12 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLASH_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-ISO_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-
-
-def _part(t: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(t, pattern, i).try_cast("int")
+SLASH_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -26,16 +24,8 @@ def is_blank(text: Column | str) -> Column:
 
 def parse_trip_time(text: Column | str, month_first: bool = False) -> Column:
     """Timestamp of a trip time text, NULL when blank or not a valid time of an accepted shape."""
-    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
-    a, b = (2, 1) if month_first else (1, 2)
-    slash = t.rlike(SLASH_TIME)
-    iso = t.rlike(ISO_TIME)
-    sec_s = F.coalesce(_part(t, SLASH_TIME, 6), F.lit(0))
-    sec_i = F.coalesce(_part(t, ISO_TIME, 6), F.lit(0))
-    from_slash = F.try_make_timestamp_ntz(
-        _part(t, SLASH_TIME, 3), _part(t, SLASH_TIME, b), _part(t, SLASH_TIME, a),
-        _part(t, SLASH_TIME, 4), _part(t, SLASH_TIME, 5), sec_s)
-    from_iso = F.try_make_timestamp_ntz(
-        _part(t, ISO_TIME, 1), _part(t, ISO_TIME, 2), _part(t, ISO_TIME, 3),
-        _part(t, ISO_TIME, 4), _part(t, ISO_TIME, 5), sec_i)
-    return F.when(slash, from_slash).when(iso, from_iso)
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    order = "$3-$1-$2 $4:$5$6" if month_first else "$3-$2-$1 $4:$5$6"
+    iso = (F.when(t.rlike(ISO_TIME), t)
+            .otherwise(F.when(t.rlike(SLASH_TIME), F.regexp_replace(t, SLASH_TIME, order))))
+    return iso.try_cast("timestamp_ntz")

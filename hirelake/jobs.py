@@ -359,3 +359,19 @@ def load_station_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_population_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     from .sources.seeds import load_population_seed as load
     return load(_t(spark, data_dir).borough_population, f"{warehouse_root(spark, data_dir)}/dim_population")
+
+
+# ---- lake ---------------------------------------------------------------------------------
+
+def ingest_to_lake(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                   hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Load catalog extracts named in [lo, hi] into the lake and record the manifest.
+
+    Rejected URLs are also stored as a report next to the lake.
+    """
+    from .plans.ingest import ingest_to_lake as ingest
+    t = _t(spark, data_dir)
+    lake = f"{warehouse_root(spark, data_dir)}/lake"
+    statuses = ingest(t.url_catalog, t.extract_lines, lo, hi, lake)
+    stored = replace_table(statuses, f"{lake}/_ingest_status")
+    return stored

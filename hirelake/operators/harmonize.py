@@ -15,7 +15,7 @@ from ..functions.catalog import extract_id, first_period_date
 from ..functions.csv import csv_fields
 from ..functions.ids import coerce_rental_id
 from ..functions.times import is_blank, parse_trip_time
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, small_table
 from ..sources.extracts import (current_headers, current_lines, latest_fetches,
                                 numbered_records, record_lines)
 
@@ -114,8 +114,9 @@ class ExtractSet:
                  synonyms: dict[str, list[str]] = SYNONYMS):
         self.lines = lines
         self.current = current_lines(lines)
-        self.headers = current_headers(self.current)
-        self.layout = header_layout(self.headers, synonyms)
+        # one row per current fetch: computed once, then broadcast to the record rows
+        self.headers = small_table(current_headers(self.current))
+        self.layout = small_table(header_layout(self.headers, synonyms))
         self.month_first = month_first
 
     def typed(self, numbered: bool = False) -> DataFrame:

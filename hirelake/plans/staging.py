@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.catalog import extract_id
 from ..operators.harmonize import ExtractSet, file_stats, verdicts
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 from ..sources.warehouse import replace_partitions
 
 STAGING_SCHEMA = T.StructType([
@@ -50,6 +50,7 @@ class StagedExtracts:
             files = files.join(broadcast_if_small(chosen_ids.select("extract_id").distinct()),
                                "extract_id", "left_semi")
         skipped = (F.col("extract_id") == "") | (F.col("_urls") > 1)
+        files = materialize(files)
         self.files = files
         self.rejects = (files.where(skipped | F.col("reason").isNotNull())
                         .select("url", "extract_id",

@@ -64,3 +64,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         raise RuntimeError("spark.checkpoint.dir must be set to a shared folder")
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep the rows in shared storage, cutting its lineage.
+
+    Uses the session's reliable checkpoint folder when set, else a scratch table in the
+    warehouse folder. Meant for small derived tables (one row per file or per extract) that
+    several later joins use.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    import uuid
+    path = f"{warehouse_root(spark)}/_scratch/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a derived table and mark it for broadcast when it is proven small."""
+    return broadcast_if_small(materialize(df), max_rows)

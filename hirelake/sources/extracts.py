@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.csv import csv_fields, header_names, strip_bom, strip_line_end
 from ..operators.positions import number_within
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, small_table
 
 
 def latest_fetches(lines: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def latest_fetches(lines: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of each url's latest fetch only (a semi join against the small fetch table)."""
-    latest = broadcast_if_small(latest_fetches(lines).select("url", "fetched_at"))
+    latest = small_table(latest_fetches(lines).select("url", "fetched_at"))
     return lines.join(latest, ["url", "fetched_at"], "left_semi")
 
 
