@@ -30,8 +30,9 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hire fact, stored by start day (ordered by start borough within a day), replaced whole."""
     t = _t(spark, data_dir)
     fact = models.trip_fact(t.staged_trips, t.station_boroughs)
-    from .sources.warehouse import replace_day_partitioned
-    return replace_day_partitioned(fact, f"{warehouse_root(spark, data_dir)}/bh_fact")
+    from .sources.warehouse import store_day_partitioned
+    store_day_partitioned(fact, f"{warehouse_root(spark, data_dir)}/bh_fact")
+    return fact
 
 
 def trip_fact_legacy_end_borough(spark: SparkSession, data_dir: str) -> DataFrame:

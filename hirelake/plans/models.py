@@ -15,14 +15,14 @@ plain left-join semantics and is kept on purpose (``duplicate_station_mappings``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.trips import duration_minutes, station_key, trip_year
-from ..operators.quality import check_report
+from ..operators.quality import check_report, unique_failures
 from ..session import broadcast_if_small
-from ..sources.warehouse import publish_view, replace_day_partitioned, replace_table
+from ..sources.warehouse import publish_view, replace_table, store_day_partitioned
 
 FACT_COLUMNS = [
     "rental_id", "start_date", "end_date", "duration", "startstation_name",
@@ -155,21 +155,30 @@ def checked_build(trips: DataFrame, stations: DataFrame, outlines: DataFrame,
     Returns one row per check: ``(table_name, column_name, check_name, failures)``. With
     ``on_failure='error'`` a failing fact check withholds the mart and its four checks
     report NULL failures; with ``'warn'`` the mart is always built and checked.
+
+    The fact's not-null counts are observed while the fact is written (no second scan of
+    the stored day partitions); the unique check is one extra aggregation on rental_id.
     """
     if on_failure not in ("error", "warn"):
         raise ValueError("on_failure must be 'error' or 'warn'")
     spark = trips.sparkSession
     geo = replace_table(geo_dimension(outlines, population), f"{warehouse}/stg_dim_geo")
     publish_view(geo, "stg_dim_geo")
-    fact = replace_day_partitioned(trip_fact(trips, stations), f"{warehouse}/bh_fact")
-    publish_view(fact, "bh_fact")
-    fact_rows = check_report("bh_fact", fact, ["rental_id"], FACT_CHECK_COLUMNS).collect()
-    fact_failed = any((r["failures"] or 0) > 0 for r in fact_rows)
-    rows = [tuple(r) for r in fact_rows]
+    fact = trip_fact(trips, stations)
+    observed = Observation("bh_fact_not_null")
+    store_day_partitioned(fact.observe(observed, *[
+        F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in FACT_CHECK_COLUMNS]),
+        f"{warehouse}/bh_fact")
+    nulls = observed.get
+    unique = unique_failures(fact.select("rental_id"), "rental_id").collect()[0]["failures"]
+    rows = [("bh_fact", "rental_id", "unique", unique)]
+    rows += [("bh_fact", c, "not_null", nulls[c]) for c in FACT_CHECK_COLUMNS]
+    fact_failed = any((r[3] or 0) > 0 for r in rows)
     if fact_failed and on_failure == "error":
         rows += [("bh_core_agg", c, "not_null", None) for c in MART_CHECK_COLUMNS]
     else:
-        mart = replace_table(borough_year_mart(fact, geo), f"{warehouse}/bh_core_agg")
+        mart = replace_table(attach_geo(mart_groups_from_trips(trips, stations), geo),
+                             f"{warehouse}/bh_core_agg")
         publish_view(mart, "bh_core_agg")
         rows += [tuple(r) for r in check_report("bh_core_agg", mart, [], MART_CHECK_COLUMNS).collect()]
     return spark.createDataFrame(rows, CHECK_SCHEMA)

@@ -43,14 +43,16 @@ def day_partitioned(fact: DataFrame, day_col: str = "start_day", time_col: str =
                .sortWithinPartitions(day_col, cluster_col))
 
 
-def replace_day_partitioned(fact: DataFrame, path: str, day_col: str = "start_day",
-                            time_col: str = "start_date",
-                            cluster_col: str = "startstation_borough") -> DataFrame:
-    """Store a fact partitioned by day and ordered by ``cluster_col``, replacing it whole."""
+def store_day_partitioned(fact: DataFrame, path: str, day_col: str = "start_day",
+                          time_col: str = "start_date", cluster_col: str = "startstation_borough",
+                          mode: str = "static") -> None:
+    """Store a fact partitioned by day and ordered by ``cluster_col`` within each day.
+
+    ``mode='static'`` replaces the whole table; ``'dynamic'`` replaces only the days present.
+    """
     laid = day_partitioned(fact, day_col, time_col, cluster_col)
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(day_col).parquet(path))
-    return fact.sparkSession.read.parquet(path).select(*fact.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
