@@ -376,3 +376,26 @@ def ingest_to_lake(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
     statuses = ingest(t.url_catalog, t.extract_lines, lo, hi, lake)
     stored = replace_table(statuses, f"{lake}/_ingest_status")
     return stored
+
+
+# ---- refreshes ----------------------------------------------------------------------------
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                             hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Reload extracts of [lo, hi] into staging and refresh only the affected fact days and mart years."""
+    from .plans.refresh import incremental_mart_refresh as refresh
+    t = _t(spark, data_dir)
+    wh = warehouse_root(spark, data_dir)
+    geo = models.geo_dimension(t.borough_outlines, t.borough_population)
+    return refresh(t.extract_lines, t.station_boroughs, geo, _staging_table(spark, data_dir),
+                   f"{wh}/refresh/bh_fact", f"{wh}/refresh/bh_core_agg", lo, hi)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
+                       hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Listing, catalog, lake ingest, staging, seed and outline loads, then the checked build.
+
+    Returns one row per step with the number of rows it produced or stored.
+    """
+    from .plans.e2e import end_to_end_refresh as run
+    return run(spark, _t(spark, data_dir), f"{warehouse_root(spark, data_dir)}/e2e", lo, hi)

@@ -204,3 +204,11 @@ def ingest_to_lake(catalog: DataFrame, lines: DataFrame, lo: str, hi: str, lake_
         write_extracts(lines, todo, lake_root, compression)
     write_manifest_version(spark, lake_root, profiles)
     return statuses
+
+
+def manifest_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The lake's manifest versions as ``(manifest_id, written_at, body)`` rows (id = version)."""
+    versions = spark.read.text(f"{lake_root}/manifest")
+    return versions.select(F.col("v").cast("long").alias("manifest_id"),
+                           F.timestamp_millis(F.col("v").cast("long")).alias("written_at"),
+                           F.col("value").alias("body"))
