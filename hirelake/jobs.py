@@ -399,3 +399,40 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0]
     """
     from .plans.e2e import end_to_end_refresh as run
     return run(spark, _t(spark, data_dir), f"{warehouse_root(spark, data_dir)}/e2e", lo, hi)
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """A file stream over one source table of ``data_dir`` (its Parquet file or folder)."""
+    from .sources.tables import table_path
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                 .option("maxFilesPerTrigger", max_files).parquet(data_dir))
+
+
+def stream_trips_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream staged hires into an always-current borough-year mart; returns the mart once caught up."""
+    from .streaming.hires import stream_trips_to_mart as run
+    t = _t(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir)}/stream_mart"
+    run(_stream_of(spark, data_dir, "staged_trips"), t.station_boroughs,
+        models.geo_dimension(t.borough_outlines, t.borough_population), root)
+    return spark.read.parquet(f"{root}/mart").select(*models.MART_COLUMNS)
+
+
+def stream_daily_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream staged hires into exact daily hires per start borough; returns the table once caught up."""
+    from .streaming.hires import stream_daily_hires as run
+    t = _t(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir)}/stream_daily"
+    run(_stream_of(spark, data_dir, "staged_trips"), t.station_boroughs, root)
+    return spark.read.parquet(f"{root}/daily")
+
+
+def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage extract bodies from a stream of fetches; returns the staged rows once caught up."""
+    from .streaming.extracts import stream_extract_ingest as run, staged_result
+    root = f"{warehouse_root(spark, data_dir)}/stream_extracts"
+    run(_stream_of(spark, data_dir, "extract_lines"), root)
+    return staged_result(spark, root)
