@@ -436,3 +436,22 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{warehouse_root(spark, data_dir)}/stream_extracts"
     run(_stream_of(spark, data_dir, "extract_lines"), root)
     return staged_result(spark, root)
+
+
+# ---- approximate --------------------------------------------------------------------------
+
+def approx_distinct_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.approx import approx_distinct_hires as run
+    t = _t(spark, data_dir)
+    return run(t.staged_trips, t.station_boroughs)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.approx import approx_duration_quantiles as run
+    t = _t(spark, data_dir)
+    return run(t.staged_trips, t.station_boroughs)
+
+
+def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.approx import approx_top_stations as run
+    return run(_t(spark, data_dir).staged_trips)
