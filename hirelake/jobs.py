@@ -455,3 +455,16 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators.approx import approx_top_stations as run
     return run(_t(spark, data_dir).staged_trips)
+
+
+# ---- graph --------------------------------------------------------------------------------
+
+def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.graph import station_flow_rank as run
+    return run(_t(spark, data_dir).staged_trips)
+
+
+def station_borough_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.graph import station_borough_propagation as run
+    t = _t(spark, data_dir)
+    return run(t.staged_trips, t.station_boroughs)
