@@ -468,3 +468,19 @@ def station_borough_propagation(spark: SparkSession, data_dir: str) -> DataFrame
     from .operators.graph import station_borough_propagation as run
     t = _t(spark, data_dir)
     return run(t.staged_trips, t.station_boroughs)
+
+
+# ---- learning -----------------------------------------------------------------------------
+
+def demand_forecast_by_borough(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    from .operators.learn import demand_forecast_by_borough as run
+    t = _t(spark, data_dir)
+    return run(t.staged_trips, t.station_boroughs, cutoff)
+
+
+def unmapped_station_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boroughs predicted for station keys the seed does not map, from their trip links."""
+    from .operators.learn import unmapped_station_classifier as run
+    t = _t(spark, data_dir)
+    predictions, _accuracy = run(t.staged_trips, t.station_boroughs)
+    return predictions
