@@ -484,3 +484,7 @@ def unmapped_station_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     t = _t(spark, data_dir)
     predictions, _accuracy = run(t.staged_trips, t.station_boroughs)
     return predictions
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.station_name_variants(_t(spark, data_dir).staged_trips)

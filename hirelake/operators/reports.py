@@ -355,3 +355,16 @@ def outline_population_mismatch(outlines: DataFrame, population: DataFrame) -> D
                     .select("name", F.lit(side).alias("side"), "near_match"))
 
     return one_side(o, p, "outline_only").unionByName(one_side(p, o, "population_only"))
+
+
+def station_name_variants(trips: DataFrame) -> DataFrame:
+    """Groups of raw station names that fold to the same text, with their total uses.
+
+    Folding runs on the distinct names only (a small set), after uses are aggregated.
+    """
+    from ..functions.text import fold_station_name
+    u = station_uses(trips).withColumn("folded", fold_station_name("station_name"))
+    g = u.groupBy("folded").agg(
+        F.array_sort(F.collect_set("station_name")).alias("variants"),
+        F.sum(F.col("starts") + F.col("ends")).cast("long").alias("uses"))
+    return g.where(F.size("variants") >= 2).select("folded", "variants", "uses")

@@ -82,3 +82,17 @@ def test_save_url_catalog(spark, scale):
     want = [r for pid, h in zip(pages.page_id, pages.html) for r in brute.page_links(pid, h)
             if brute.catalog_row(r[2])["passes"]]
     assert rows_of_spark(jobs.save_url_catalog(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_station_name_variants(spark, scale):
+    from hirelake.functions.text import fold
+    t = pd.read_parquet(f"{data_dir(scale)}/staged_trips.parquet")
+    uses = pd.concat([t.startstation_name, t.endstation_name]).value_counts()
+    groups = {}
+    for name, n in uses.items():
+        g = groups.setdefault(fold(name), [set(), 0])
+        g[0].add(name)
+        g[1] += int(n)
+    want = [(k, sorted(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2]
+    assert rows_of_spark(jobs.station_name_variants(spark, data_dir(scale))) == as_counter(want)
