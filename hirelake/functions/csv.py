@@ -37,14 +37,29 @@ def unquote(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), F.concat(inner, tail)).otherwise(field)
 
 
+def raw_fields(line: Column | str) -> Column:
+    """The line's fields as written (quotes kept), as ``array<string>``.
+
+    Each field is matched together with the comma before it (one is put in front of the
+    line), so no match is empty and no field is skipped after an empty one.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(FIELD_PATTERN), F.lit(1))
+
+
 def csv_fields(line: Column | str) -> Column:
     """The line's fields as ``array<string>``, quotes removed, empty fields as ''."""
-    # Each field is matched together with the comma before it (one is put in front of the
-    # line), so no match is empty and no field is skipped after an empty one.
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, unquote)
+    return F.transform(raw_fields(line), unquote)
+
+
+def field_at(raw: Column, position: Column) -> Column:
+    """Unquoted field at a 1-based position of ``raw_fields`` output; NULL past the end.
+
+    Unquoting a single picked field avoids a per-element lambda over the whole record.
+    """
+    return unquote(F.try_element_at(raw, position))
 
 
 def header_names(line: Column | str) -> Column:
     """Header field names: the line split on commas, as written."""
     return F.split(_c(line), ",", -1)
+

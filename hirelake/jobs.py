@@ -308,6 +308,16 @@ def _staging_table(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _write_and_read_exports(spark: SparkSession, data_dir: str, run) -> DataFrame:
+    """Write a staging run's rows by export and return the stored rows of those exports."""
+    from .plans.staging import read_staging, write_staging
+    path = _staging_table(spark, data_dir)
+    write_staging(run.rows(), path)
+    # export ids are per-file metadata; a literal filter prunes the stored partitions
+    ids = [r["export_id"] for r in run.accepted.select("export_id").distinct().collect()]
+    return read_staging(spark, path).where(F.col("export_id").isin(ids))
+
+
 def stage_trips(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
                 hi: str = ALL_DAYS[1]) -> DataFrame:
     """Stage extracts by their earliest start date; their exports replace any earlier copy."""
@@ -315,8 +325,7 @@ def stage_trips(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
     run = stage(_t(spark, data_dir).extract_lines, lo, hi)
     wh = warehouse_root(spark, data_dir)
     replace_table(run.rejects, f"{wh}/stage_rejects")
-    write_staging(run.rows(), _staging_table(spark, data_dir))
-    return run.rows()
+    return _write_and_read_exports(spark, data_dir, run)
 
 
 def stage_trips_by_manifest(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
@@ -327,8 +336,7 @@ def stage_trips_by_manifest(spark: SparkSession, data_dir: str, lo: str = ALL_DA
     t = _t(spark, data_dir)
     run = stage(t.extract_lines, select(t.manifest_files, lo, hi))
     replace_table(run.rejects, f"{warehouse_root(spark, data_dir)}/stage_rejects")
-    write_staging(run.rows(), _staging_table(spark, data_dir))
-    return run.rows()
+    return _write_and_read_exports(spark, data_dir, run)
 
 
 def replace_export_partitions(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.catalog import extract_id, first_period_date
-from ..functions.csv import csv_fields
+from ..functions.csv import csv_fields, field_at, raw_fields
 from ..functions.ids import coerce_rental_id
 from ..functions.times import is_blank, parse_trip_time
 from ..session import broadcast_if_small, small_table
@@ -54,14 +54,14 @@ def header_layout(headers: DataFrame, synonyms: dict[str, list[str]] = SYNONYMS)
 
 def _field(pos: str) -> Column:
     """Text of the field at a 1-based position; '' when absent or past the record's end."""
-    return F.when(F.col(pos) > 0, F.coalesce(F.try_element_at("fields", F.col(pos)), F.lit("")))
+    return F.when(F.col(pos) > 0, F.coalesce(field_at(F.col("fields"), F.col(pos)), F.lit("")))
 
 
 def typed_records(records: DataFrame, layout: DataFrame, month_first: bool = False) -> DataFrame:
     """Records with raw texts and typed canonical columns, from the broadcast header layout."""
     lay = broadcast_if_small(layout.select(
         "url", "fetched_at", "missing", *[f"pos_{c}" for c in CANONICAL]))
-    r = records.join(lay, ["url", "fetched_at"]).withColumn("fields", csv_fields("text"))
+    r = records.join(lay, ["url", "fetched_at"]).withColumn("fields", raw_fields("text"))
     r = r.select(
         "url", "fetched_at", "line_no", *[c for c in records.columns if c == "record_no"],
         "missing",

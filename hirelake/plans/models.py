@@ -166,9 +166,8 @@ def checked_build(trips: DataFrame, stations: DataFrame, outlines: DataFrame,
     publish_view(geo, "stg_dim_geo")
     fact = trip_fact(trips, stations)
     observed = Observation("bh_fact_not_null")
-    store_day_partitioned(fact.observe(observed, *[
-        F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in FACT_CHECK_COLUMNS]),
-        f"{warehouse}/bh_fact")
+    store_day_partitioned(fact, f"{warehouse}/bh_fact", observation=observed, metrics=[
+        F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in FACT_CHECK_COLUMNS])
     nulls = observed.get
     unique = unique_failures(fact.select("rental_id"), "rental_id").collect()[0]["failures"]
     rows = [("bh_fact", "rental_id", "unique", unique)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize
+from ..session import broadcast_if_few, materialize
 from ..sources.warehouse import store_day_partitioned
 from . import models
 from .staging import read_staging, stage_trips, write_staging
@@ -64,7 +64,7 @@ def incremental_mart_refresh(lines: DataFrame, stations: DataFrame, geo: DataFra
     days = materialize(old_days.unionByName(new_rows.select(F.to_date("start_date").alias("day"))).distinct())
     write_staging(new_rows, staging_path)
     staged = read_staging(spark, staging_path)
-    touched = staged.join(days.hint("broadcast"), F.to_date("start_date") == F.col("day"), "left_semi")
+    touched = staged.join(broadcast_if_few(days), F.to_date("start_date") == F.col("day"), "left_semi")
     present = touched.select(F.to_date("start_date").alias("day")).distinct()
     if days.join(present, "day", "left_anti").limit(1).count() > 0:
         # some day lost all its rows: Spark's dynamic overwrite cannot empty a partition,

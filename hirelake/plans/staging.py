@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.catalog import extract_id
 from ..operators.harmonize import ExtractSet, file_stats, verdicts
-from ..session import broadcast_if_small, materialize
+from ..session import broadcast_if_few, broadcast_if_small, materialize
 from ..sources.warehouse import replace_partitions
 
 STAGING_SCHEMA = T.StructType([
@@ -64,7 +64,7 @@ class StagedExtracts:
 
     def rows(self) -> DataFrame:
         """Records of accepted files that have both times, under the staging schema."""
-        t = self.typed.join(broadcast_if_small(self.accepted), ["url", "fetched_at"])
+        t = self.typed.join(broadcast_if_few(self.accepted), ["url", "fetched_at"])
         t = t.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         return t.select(
             "rental_id", "start_date", "end_date",

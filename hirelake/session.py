@@ -8,9 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast to every task; above it the
+# Derived tables at or below this many rows are broadcast to every task; above it the
 # join is left to Catalyst and AQE (sort-merge with skew splitting).
 BROADCAST_MAX_ROWS = 2_000_000
+# Plans whose estimated size is at most this many bytes are broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 WAREHOUSE_CONF = "hirelake.warehouse"
 
@@ -51,10 +53,28 @@ def row_bound(df: DataFrame, max_rows: int) -> int | None:
     return n if n <= max_rows else None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (plan statistics; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
 
-    Otherwise the plain DataFrame is returned and the planner picks a shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when the optimizer's size estimate is at most ``max_bytes``.
+
+    Parquet-backed plans are estimated from file sizes, so a dimension read from storage is
+    checked without running a job. Otherwise the plain DataFrame is returned and the join is
+    left to Catalyst and adaptive execution (sort-merge with skew splitting, or a broadcast
+    chosen at runtime from measured sizes).
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a materialised ``df`` for broadcast when its row count is at most ``max_rows``.
+
+    For tables already stored by ``materialize`` (whose plan carries no size estimate),
+    counting at most ``max_rows + 1`` stored rows is the size check.
     """
     return F.broadcast(df) if row_bound(df, max_rows) is not None else df
 
@@ -83,5 +103,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a derived table and mark it for broadcast when it is proven small."""
-    return broadcast_if_small(materialize(df), max_rows)
+    """Materialise a derived table and mark it for broadcast when its row count is proven small.
+
+    The count reads the stored rows, so it costs little once the table is materialised.
+    """
+    return broadcast_if_few(materialize(df), max_rows)

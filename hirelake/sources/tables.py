@@ -27,11 +27,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row parsing: a scan with fewer splits than the
+# cluster has cores is spread over all cores first.
+SPREAD = {"extract_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    A large input already has many splits and is returned unchanged (no shuffle); a table
+    stored as one row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read source table ``name`` from ``data_dir`` with its declared columns."""
     df = spark.read.parquet(table_path(data_dir, name))
     cols = COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    df = df.select(*cols) if cols else df
+    return spread(df) if name in SPREAD else df
 
 
 class Tables:

@@ -45,12 +45,16 @@ def day_partitioned(fact: DataFrame, day_col: str = "start_day", time_col: str =
 
 def store_day_partitioned(fact: DataFrame, path: str, day_col: str = "start_day",
                           time_col: str = "start_date", cluster_col: str = "startstation_borough",
-                          mode: str = "static") -> None:
+                          mode: str = "static", observation=None, metrics: list | None = None) -> None:
     """Store a fact partitioned by day and ordered by ``cluster_col`` within each day.
 
     ``mode='static'`` replaces the whole table; ``'dynamic'`` replaces only the days present.
+    With ``observation``, the ``metrics`` are observed during the write itself; they sit
+    above the range exchange so that its sampling pass does not count rows twice.
     """
     laid = day_partitioned(fact, day_col, time_col, cluster_col)
+    if observation is not None:
+        laid = laid.observe(observation, *metrics)
     (laid.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(day_col).parquet(path))
 
