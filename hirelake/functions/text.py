@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 import re
 import unicodedata
 
@@ -24,3 +28,8 @@ def fold(name: str | None) -> str | None:
 def fold_station_name(names: pd.Series) -> pd.Series:
     """Vectorised ``fold`` over a batch of names."""
     return names.map(fold)
+
+
+# Functions of this module run in Python workers; shipping them by value means workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,10 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 from collections.abc import Iterator
 
 import pandas as pd
@@ -74,3 +78,8 @@ def approx_top_stations(trips: DataFrame, k: int = 2000, support: float = 0.01)
     est = F.col("count") - F.lit(cut)
     return (merged.where(est >= F.lit(0.9 * support * total))
                   .select(F.col("key").alias("startstation_name"), est.cast("long").alias("count_estimate")))
+
+
+# Functions of this module run in Python workers; shipping them by value means workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 import html
 
 import pandas as pd
@@ -81,3 +85,8 @@ def catalog_rejects(catalog: DataFrame) -> DataFrame:
         F.when(F.col("extract_id") == "", F.lit("no_id")),
         F.when(F.col("_n").isNotNull(), F.lit("duplicate_id"))))
     return c.select("url", "extract_id", F.explode(reasons).alias("reason"))
+
+
+# Functions of this module run in Python workers; shipping them by value means workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,10 @@ reported, never raised.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 import datetime as dt
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -73,3 +77,8 @@ def fetch_extracts(urls: DataFrame, dest: str, headers: dict[str, str] | None =
     body_lines(bodies).write.mode("append").parquet(dest)
     return bodies.select("url", F.when(F.col("error").isNull(), F.lit(dest)).alias("path"),
                          "bytes", "error")
+
+
+# Functions of this module run in Python workers; shipping them by value means workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
