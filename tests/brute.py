@@ -192,3 +192,63 @@ def page_links(page_id, text):
         if m:
             out.append(html.unescape(m.group(1) if m.group(1) is not None else m.group(2)))
     return [(page_id, i, u) for i, u in enumerate(out, 1)]
+
+
+def quality_report(lines):
+    x = Extracts(lines)
+    out = []
+    for url in x.files:
+        names, pos = x.layout(url)
+        t = x.typed(url)
+        reason, _ = x.verdict(url)
+        ids = [r["rental_id"] for r in t if r["rental_id"] is not None]
+        seen, repeated = set(), 0
+        for i in ids:
+            repeated += i in seen
+            seen.add(i)
+        named = catalog_row(url)["first_date"]
+        early = 0
+        if named is not None:
+            early = sum(1 for r in t if r["start_date"] is not None and r["start_date"] < dt.datetime.combine(named, dt.time()))
+        blank = lambda v: v is not None and v.strip() == ""
+        bad_time = sum(1 for r in t if any(r[a] is not None and r[a].strip() != "" and r[b] is None
+                                          for a, b in (("start_text", "start_date"), ("end_text", "end_date"))))
+        out.append((url, int(x.fetches[url]), len(t), sum(blank(r["start_text"]) for r in t),
+                    sum(blank(r["end_text"]) for r in t),
+                    sum(1 for r in t if r["id_text"] is not None and r["rental_id"] is None),
+                    bad_time, repeated, early, reason is None))
+    return out
+
+
+def header_layouts(lines):
+    x = Extracts(lines)
+    groups = {}
+    for url, (header, _) in x.files.items():
+        names = [n.lower() for n in header.split(",")]
+        mapped = {SYN.get(n) for n in names}
+        missing = sorted(c for c in CANON if c not in mapped)
+        g = groups.setdefault(tuple(names), [0, missing])
+        g[0] += 1
+    return [(list(k), v[0], v[1]) for k, v in groups.items()]
+
+
+def read_manifest(manifests):
+    import json
+    out = []
+    for mid, wat, body in zip(manifests.manifest_id, manifests.written_at, manifests.body):
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            def day(s):
+                if isinstance(s, str) and re.match(r"^\d{4}-\d{2}-\d{2}$", s):
+                    try:
+                        return dt.date.fromisoformat(s)
+                    except ValueError:
+                        return None
+                return None
+            out.append((mid, wat, k, day(v.get("date_from")), day(v.get("date_to")), v.get("dtypes")))
+    return out

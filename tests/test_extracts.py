@@ -96,3 +96,49 @@ def test_station_name_variants(spark, scale):
         g[1] += int(n)
     want = [(k, sorted(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2]
     assert rows_of_spark(jobs.station_name_variants(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extract_quality_report(spark, scale):
+    want = brute.quality_report(lines_of(scale))
+    assert rows_of_spark(jobs.extract_quality_report(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_header_layouts(spark, scale):
+    want = brute.header_layouts(lines_of(scale))
+    assert rows_of_spark(jobs.header_layouts(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_manifests(spark, scale):
+    m = pd.read_parquet(f"{data_dir(scale)}/manifest_files.parquet")
+    entries = brute.read_manifest(m)
+    assert rows_of_spark(jobs.read_manifest(spark, data_dir(scale))) == as_counter(entries)
+    latest = {}
+    for mid, wat, k, f, t, d in entries:
+        if k not in latest or (wat, mid) > latest[k][0]:
+            latest[k] = ((wat, mid), (k, f, t, d, mid))
+    assert rows_of_spark(jobs.merge_manifests(spark, data_dir(scale))) == as_counter(v[1] for v in latest.values())
+    chosen = [(k, f) for (_, (k, f, t, d, mid)) in latest.values()
+              if f is not None and "2018-01-01" <= f.isoformat() <= "2021-12-31"]
+    got = jobs.select_extracts_by_manifest(spark, data_dir(scale), "2018-01-01", "2021-12-31")
+    assert rows_of_spark(got) == as_counter(chosen)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_write_manifest_round_trip(spark, scale):
+    import json
+    body = jobs.write_manifest(spark, data_dir(scale)).collect()
+    assert len(body) == 1
+    obj = json.loads(body[0].body)
+    prof = [r for r in jobs.extract_profile(spark, data_dir(scale)).collect()]
+    ids = [r.extract_id for r in prof]
+    kept = {r.extract_id: r for r in prof if ids.count(r.extract_id) == 1}
+    assert set(obj) == set(kept)
+    for k, v in obj.items():
+        r = kept[k]
+        assert v["date_from"] == (r.date_from.isoformat() if r.date_from else None)
+        assert v["date_to"] == (r.date_to.isoformat() if r.date_to else None)
+        assert v["row_count"] == r.row_count
+        assert v["dtypes"] == dict(r.dtypes)
