@@ -136,7 +136,7 @@ def borough_year_mart(fact: DataFrame, geo: DataFrame) -> DataFrame:
 
 def borough_year_mart_from_sources(trips: DataFrame, stations: DataFrame, outlines: DataFrame,
                                    population: DataFrame) -> DataFrame:
-    """The flagship mart straight from staged hires and the three reference tables."""
+    """The flagship mart straight from staged hires and the three dimension tables."""
     return attach_geo(mart_groups_from_trips(trips, stations), geo_dimension(outlines, population))
 
 

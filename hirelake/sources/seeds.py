@@ -1,4 +1,4 @@
-"""Seeds and outlines: small reference tables stored under declared schemas, replaced whole.
+"""Seeds and outlines: small dimension tables stored under declared schemas, replaced whole.
 
 Each loader accepts parsed rows (a DataFrame) or, through ``read_*_csv``, the CSV file the
 rows come from.
