@@ -84,9 +84,14 @@ def stage_trips_by_manifest(lines: DataFrame, chosen_ids: DataFrame,
     return StagedExtracts(lines, chosen_ids=chosen_ids, month_first=month_first)
 
 
+# Rows per stored file of the staging table (the load chunk of the warehouse staging step).
+STAGING_FILE_ROWS = 500_000
+
+
 def write_staging(rows: DataFrame, path: str) -> None:
     """Write rows into the staging table at ``path``, replacing only the exports they belong to."""
-    replace_partitions(rows.to(STAGING_SCHEMA), path, ["export_id"])
+    replace_partitions(rows.to(STAGING_SCHEMA), path, ["export_id"],
+                       max_records_per_file=STAGING_FILE_ROWS)
 
 
 def read_staging(spark, path: str) -> DataFrame:
