@@ -133,11 +133,19 @@ def expected_fingerprints(lines: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def complete_in_lake(spark: SparkSession, lake_root: str, lines: DataFrame,
                      profiles: DataFrame) -> DataFrame:
-    """Extract ids whose lake partition already equals the current body (count, fetch, checksum)."""
-    lake = lake_extracts(spark, lake_root)
-    if lake is None:
+    """Extract ids whose lake partition already equals the current body (count, fetch, checksum).
+
+    Only the partitions of the chosen extracts are read, and only the columns the check
+    needs; the partition column is read as text so ids such as '01' keep their form.
+    """
+    ids = [r["extract_id"] for r in profiles.select("extract_id").distinct().collect()]
+    paths = [f"{lake_root}/extracts/extract_id={i}" for i in ids]
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
         return profiles.select("extract_id").where(F.lit(False))
-    have = lake.groupBy(F.col("extract_id").cast("string").alias("extract_id")).agg(
+    lake = (spark.read.schema("line_no long, fetched_at timestamp, extract_id string")
+                 .option("basePath", f"{lake_root}/extracts").parquet(*paths))
+    have = lake.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("line_no")).alias("_h"),
         F.min("fetched_at").alias("_f0"), F.max("fetched_at").alias("_f1"))
     want = expected_fingerprints(lines, profiles).join(profiles.select("extract_id", "fetched_at"), "extract_id")
