@@ -12,7 +12,7 @@ broadcast semi join; record rows are never grouped by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,14 +62,23 @@ class StagedExtracts:
                          .select("url", "fetched_at",
                                  F.concat("extract_id", F.lit(".parquet")).alias("export_id")))
 
-    def rows(self) -> DataFrame:
-        """Records of accepted files that have both times, under the staging schema."""
+    def rows(self, null_text: str | None = None) -> DataFrame:
+        """Records of accepted files that have both times, under the staging schema.
+
+        Empty station names become NULL; ``null_text`` (such as 'None') stores that text
+        instead, as loads that turned missing values into text did.
+        """
         t = self.typed.join(broadcast_if_few(self.accepted), ["url", "fetched_at"])
         t = t.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+
+        def name(c: str) -> Column:
+            missing = F.nullif(F.col(c), F.lit(""))
+            return missing if null_text is None else F.coalesce(missing, F.lit(null_text))
+
         return t.select(
             "rental_id", "start_date", "end_date",
-            F.nullif(F.col("start_name"), F.lit("")).alias("startstation_name"),
-            F.nullif(F.col("end_name"), F.lit("")).alias("endstation_name"),
+            name("start_name").alias("startstation_name"),
+            name("end_name").alias("endstation_name"),
             "export_id").to(STAGING_SCHEMA)
 
 

@@ -142,3 +142,16 @@ def test_write_manifest_round_trip(spark, scale):
         assert v["date_to"] == (r.date_to.isoformat() if r.date_to else None)
         assert v["row_count"] == r.row_count
         assert v["dtypes"] == dict(r.dtypes)
+
+
+def test_missing_names_as_text(spark):
+    from hirelake.plans.staging import stage_trips
+    from pyspark.sql import functions as F
+    lines = spark.read.parquet(f"{data_dir('odd')}/extract_lines.parquet")
+    run = stage_trips(lines, "1900-01-01", "2999-12-31")
+    plain = run.rows()
+    texted = run.rows(null_text="None")
+    nulls = plain.where(F.col("startstation_name").isNull() | F.col("endstation_name").isNull()).count()
+    assert texted.where(F.col("startstation_name").isNull() | F.col("endstation_name").isNull()).count() == 0
+    assert texted.where((F.col("startstation_name") == "None") | (F.col("endstation_name") == "None")).count() >= nulls
+    assert texted.count() == plain.count()
