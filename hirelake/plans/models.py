@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.trips import duration_minutes, station_key, trip_year
 from ..operators.quality import check_report, unique_failures
-from ..session import broadcast_if_small
+from ..session import broadcast_if_few, broadcast_if_small
 from ..sources.warehouse import publish_view, replace_table, store_day_partitioned
 
 FACT_COLUMNS = [
@@ -29,6 +29,8 @@ FACT_COLUMNS = [
     "endstation_name", "startstation_borough", "endstation_borough",
 ]
 MART_COLUMNS = ["year", "borough", "avg_duration", "hires", "geometry", "population"]
+# Largest borough dimension broadcast to the aggregated groups (outlines carry long WKT text).
+DIMENSION_MAX_ROWS = 100_000
 
 
 def geo_dimension(outlines: DataFrame, population: DataFrame) -> DataFrame:
@@ -124,7 +126,10 @@ def mart_groups_from_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def attach_geo(groups: DataFrame, geo: DataFrame) -> DataFrame:
     """Left-join aggregated groups to the borough dimension; the NULL borough matches nothing."""
-    g = broadcast_if_small(geo.select(F.col("borough").alias("_geo_borough"), "geometry", "population"))
+    # the dimension is built from the outline and population tables only, so a bounded
+    # row count is cheap and proves it small; the estimate of a join would overstate it
+    g = broadcast_if_few(geo.select(F.col("borough").alias("_geo_borough"), "geometry", "population"),
+                         DIMENSION_MAX_ROWS)
     return (groups.join(g, F.col("borough") == F.col("_geo_borough"), "left")
                   .select(*MART_COLUMNS))
 
