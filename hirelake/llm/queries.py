@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import warehouse_root
 from ..sources.tables import table_path
-from . import extraction, fingerprints, mixing, packing, quality, reputation, sharding, token_files
+from . import extraction, fingerprints, mixing, packing, quality, reputation, sharding, similar, token_files
 
 SHARDS = 40
 TEXT_END = 1
@@ -88,3 +88,8 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge(_table(spark, data_dir, "documents")).drop("source", "digest")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with a shingle similarity of 0.8 or more, over all documents."""
+    return similar.similar_groups(_table(spark, data_dir, "documents")).drop("digest")
