@@ -48,3 +48,16 @@ def stored(df: DataFrame) -> DataFrame:
         named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="hirelake-checkpoints-"))
     return df.checkpoint(eager=True)
+
+
+def chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that ``keys`` names by ``doc_id`` and ``digest`` (``xxhash64`` of the text).
+
+    Each is one row with the struct ``doc`` of all its columns and the further columns of ``keys``.
+    Repeated rows become one.
+    """
+    named = keys.withColumnsRenamed({"doc_id": "key_id", "digest": "key_digest"}).dropDuplicates(["key_id", "key_digest"])
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("digest", F.xxhash64("doc.text"))
+    once = rows.withColumn("doc_id", F.col("doc.doc_id")).dropDuplicates(["doc_id", "digest"])
+    return (once.join(named, F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.col("digest") == F.col("key_digest")))
+                .drop("doc_id", "digest", "key_id", "key_digest"))

@@ -24,9 +24,9 @@ _CELLS = 1024
 _CHUNK = 1 << 16
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)``: every document with its number of words."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+def sized(docs: DataFrame, *more: Column) -> DataFrame:
+    """``(doc_id, source, size)`` and ``more`` columns: every document with its number of words."""
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *more)
 
 
 def targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

@@ -91,12 +91,11 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
         pa.StructArray.from_arrays([line[first].view(np.int64), place[first].view(np.int64), total],
                                    names=["line", "place", "words"]))
 
-    digest = words.spans(bounds[:-1], bounds[1:]).view(np.int64)
     symbols = np.isin(data, np.frombuffer(SYMBOLS, np.uint8))
     counts = [np.diff(words.first), per_text(chars, words.first), per_text(symbols, bounds),
               per_text(doubles, lines_first), per_text(repeated, words.first)]
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), part.column("source"), pa.array(digest), *map(pa.array, counts), lines],
+        [part.column("doc_id"), part.column("source"), part.column("digest"), *map(pa.array, counts), lines],
         names=["doc_id", "source", "digest", *_COUNTS, "lines"])
 
 
@@ -120,7 +119,7 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
     an empty table gives an empty one.
     """
     share_package(docs.sparkSession)
-    measured = stored(docs.select("doc_id", "source", "text").mapInArrow(_measure_all, _SCHEMA)
+    measured = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), "text").mapInArrow(_measure_all, _SCHEMA)
                           .withColumn("row", F.monotonically_increasing_id()))
     hosts = measured.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
     lines = measured.select("row", "source", F.inline("lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import warehouse_root
 from ..sources.tables import table_path
-from . import extraction, fingerprints, mixing, packing, quality, reputation, sharding, similar, token_files
+from . import extraction, fingerprints, mixing, packing, passages, quality, reputation, sharding, similar, token_files
 
 SHARDS = 40
 TEXT_END = 1
@@ -92,4 +92,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with a shingle similarity of 0.8 or more, over all documents."""
-    return similar.similar_groups(_table(spark, data_dir, "documents")).drop("digest")
+    return similar.similar_groups(_table(spark, data_dir, "documents")).drop("digest", "component")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    found = passages.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return found.select("rest.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

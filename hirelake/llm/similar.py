@@ -116,7 +116,7 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """
     side = lambda s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("parts").alias(f"parts_{s}"))
     shared = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    both = pairs.join(side("a"), "a").where(f"n_a > 0").join(side("b"), "b")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     return (both.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
                 .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
@@ -143,11 +143,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``digest`` (of the text), ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``digest`` (of the text), ``n_shingles``, ``component`` and ``component_id`` for each row.
 
     Rows are linked when ``percent`` of the distinct 5-word shingles of both are common to them;
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Rows without words have no
-    links. Nulls in ``doc_id`` count only where a group has nothing else; repeated rows are linked;
+    ``component`` names their group and ``component_id`` is its smallest ``doc_id``. Rows without
+    words have no links and no ``component``. Nulls in ``doc_id`` count only where a group has nothing else; repeated rows are linked;
     an empty table gives an empty one.
     """
     share_package(docs.sparkSession)
@@ -184,4 +184,4 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "component", F.coalesce("component", "node"))
     smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(
-        "doc_id", "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "digest", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
