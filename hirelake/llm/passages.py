@@ -121,7 +121,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                      .where("low <> high").select("anchor"))
     places = anchors.join(shared, "anchor").groupBy("digest").agg(F.collect_set("place").alias("places"))
     near = places.join(first, "digest").select(F.col("first").alias("id"), "digest", "places")
-    windows = rows.join(near, ["id", "digest"]).select("id", "digest", "text", "places").mapInArrow(_windows, "window long, id long, place long")
+    # All columns of ``rows`` are asked for, so that both joins with the texts can share one shuffle.
+    windows = rows.join(near, ["id", "digest"]).select(*rows.columns, "places").mapInArrow(_windows, "window long, id long, place long")
     holders = (windows.groupBy("window").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
                       .where("holder < last").select("window", "holder"))
     repeats = (windows.join(holders, "window").where("id > holder")
