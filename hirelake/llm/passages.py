@@ -26,6 +26,9 @@ COVER = (0, 1, 3, 8, 12, 18)
 _NO_ID = (1 << 63) - 1
 # Places carry so many bits of their text's hash, which tell texts with the same doc_id apart.
 _TEXT_BITS = 24
+# Hashes of anchors and their texts are shuffled with so many bits. Where two are equal by chance,
+# some windows are looked at in vain.
+_SHORT = (1 << 48) - 1
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,16 +41,18 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chosen = np.isin(place % PERIOD, COVER)
             at, place = at[chosen], place[chosen]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.runs(at, at + size).view(np.int64)), part.column("digest").take(pa.array(words.text_of[at])),
-                 pa.array(place)], names=["anchor", "digest", "place"])
+                [pa.array(words.runs(at, at + size).view(np.int64) & _SHORT),
+                 pa.array(np.asarray(part.column("digest"))[words.text_of[at]] & _SHORT), pa.array(place)],
+                names=["anchor", "short", "place"])
 
 
 def _flags(lists: pa.Array, words: Words) -> np.ndarray:
     """One flag for each word, set at the places that the texts' lists name."""
     lists = lists.fill_null([]) if lists.null_count else lists
     flags = np.zeros(len(words.hashes) + 1, dtype=np.int32)
-    sizes = np.asarray(lists.value_lengths())
-    flags[np.asarray(lists.flatten()) + np.repeat(words.first[:-1], sizes)] = 1
+    text = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+    at = np.asarray(lists.flatten()) + words.first[text]
+    flags[at[at < words.first[text + 1]]] = 1
     return flags
 
 
@@ -116,11 +121,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = ids.groupBy("digest", "sum").agg(F.min("id").alias("first"))
 
     # Equal texts share all anchors; they are settled by their ids, and only the first is looked at.
-    anchors = rows.select("digest", "text").mapInArrow(_anchors, "anchor long, digest long, place long")
-    shared = (anchors.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    anchors = rows.select("digest", "text").mapInArrow(_anchors, "anchor long, short long, place long")
+    shared = (anchors.groupBy("anchor").agg(F.min("short").alias("low"), F.max("short").alias("high"))
                      .where("low <> high").select("anchor"))
-    places = anchors.join(shared, "anchor").groupBy("digest").agg(F.collect_set("place").alias("places"))
-    near = places.join(first, "digest").select(F.col("first").alias("id"), "digest", "places")
+    places = anchors.join(shared, "anchor").groupBy("short").agg(F.collect_set("place").alias("places"))
+    near = (places.join(first.withColumn("short", F.col("digest").bitwiseAND(_SHORT)), "short")
+                  .select(F.col("first").alias("id"), "digest", "places"))
     # All columns of ``rows`` are asked for, so that both joins with the texts can share one shuffle.
     windows = rows.join(near, ["id", "digest"]).select(*rows.columns, "places").mapInArrow(_windows, "window long, id long, place long")
     holders = (windows.groupBy("window").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
