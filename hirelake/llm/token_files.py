@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 
 from .codec import Block, Frequencies, decode, encode
 from .common import share_package
-from .tokens import encoded
+from .tokens import counted, encoded
 
 BLOCK_TOKENS = 1 << 20
 _BLOCKS = ("part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -30,10 +30,9 @@ def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in encoded(batch.column("text"), tokenizer, end_id):
-                seen = np.bincount(ids, minlength=len(total))
-                seen[:len(total)] += total
-                total = seen
+            seen = counted(batch.column("text"), tokenizer, end_id)
+            total = np.pad(total, (0, max(0, len(seen) - len(total))))
+            total[:len(seen)] += seen
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 

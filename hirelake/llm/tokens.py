@@ -7,14 +7,17 @@ other. A word's ids are looked up once in each worker process and kept while the
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words that a worker process keeps.
-KEPT_WORDS = 1_000_000
+# Words, and words without the marks after them, that a worker process keeps. The latter take long
+# to encode and are kept longer.
+KEPT_WORDS = 600_000
+KEPT_PARTS = 1_000_000
 # Lower-case letters with composed accents, and marks after them. Splitting such a word before the
 # marks is all that a tokenizer does to it before it looks for tokens.
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -47,6 +50,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
+        if len(self.parts) >= KEPT_PARTS:
             self.parts.clear()
         text = word.decode()
         plain = _PLAIN.fullmatch(text.lower())
@@ -63,9 +67,25 @@ class WordIds(dict):
 _open: dict[str, WordIds] = {}
 
 
+def _ids(path: str) -> WordIds:
+    return _open.get(path) or _open.setdefault(path, WordIds(path))
+
+
+def counted(texts: pa.Array, path: str, end_id: int) -> np.ndarray:
+    """How often each id occurs in all texts and their ends together."""
+    ids, seen = _ids(path), Counter()
+    for text in texts.cast(pa.large_binary()):
+        seen.update((text.as_py() or b"").split())
+    found = [ids[word] for word in seen]
+    weights = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(x) // 4 for x in found])
+    total = np.bincount(np.frombuffer(b"".join(found), dtype="<u4"), weights, minlength=end_id + 1).astype(np.int64)
+    total[end_id] += len(texts)
+    return total
+
+
 def encoded(texts: pa.Array, path: str, end_id: int) -> Iterable[np.ndarray]:
     """Each text's ids followed by ``end_id``; a null text is empty."""
-    ids = _open.get(path) or _open.setdefault(path, WordIds(path))
+    ids = _ids(path)
     end = np.array([end_id], dtype="<u4").tobytes()
     for text in texts.cast(pa.large_binary()):
         words = (text.as_py() or b"").split()
