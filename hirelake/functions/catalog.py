@@ -22,7 +22,7 @@ def _c(c: Column | str) -> Column:
 
 def clean_url(url: Column | str) -> Column:
     """The catalog line with one trailing carriage return removed."""
-    return F.regexp_replace(_c(url), r"\r$", "")
+    return F.regexp_replace(_c(url), r"\r\z", "")
 
 
 def is_extract_url(url: Column | str, pattern: str = EXTRACT_URL_PATTERN) -> Column:

@@ -23,7 +23,7 @@ def _c(c: Column | str) -> Column:
 
 def strip_line_end(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_c(line), r"\r$", "")
+    return F.regexp_replace(_c(line), r"\r\z", "")
 
 
 def strip_bom(line: Column | str) -> Column:

@@ -44,7 +44,7 @@ def parse_outline(text: Column | str) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     flat = F.trim(F.regexp_replace(t, r"\s+", " "))
     upper = F.upper(flat)
-    is_empty = upper.rlike(r"^(MULTI)?POLYGON ?EMPTY$")
+    is_empty = upper.rlike(r"^POLYGON ?EMPTY$")
     is_multi = upper.rlike(r"^MULTIPOLYGON ?\(")
     is_poly = upper.rlike(r"^POLYGON ?\(")
     body = F.regexp_replace(flat, r"^[A-Za-z]+ ?", "")

@@ -40,7 +40,8 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
         base = shared.rstrip("/") + "/hirelake"
     if source_dir is None:
         return base
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{os.path.basename(os.path.normpath(source_dir))}-{tag}"
 
 
