@@ -27,6 +27,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder ``spark.checkpoint.dir`` names, the same for every application, or None when unset.
+
+    Spark's active checkpoint folder is a new one inside it for each application.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    active = checkpoint_dir(spark)
+    return named or (active.rstrip("/").rpartition("/")[0] if active else None)
+
+
 def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Root folder for stored tables.
 
@@ -36,7 +46,7 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """
     base = spark.conf.get(WAREHOUSE_CONF, None)
     if not base:
-        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        shared = shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
         base = shared.rstrip("/") + "/hirelake"
     if source_dir is None:
         return base

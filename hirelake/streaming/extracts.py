@@ -1,13 +1,14 @@
-"""Streaming extract staging: fetched bodies arrive as whole fetches and are staged as they land.
+"""Streaming extract staging: fetched bodies are staged as their lines land.
 
-Each micro-batch holds complete fetches (all lines of a (url, fetched_at)). A batch is staged
-with the batch rules of ``plans.staging`` and folded into two tables:
+The lines of a fetch, a (url, fetched_at), may arrive in several micro-batches. Each batch stages
+the fetches it has lines of, with all their lines so far, by the batch rules of ``plans.staging``:
 
+* ``lines/batch_id=N``: the lines of batch N by day of fetch, so that later batches read few of them;
 * ``fetches/batch_id=N``: one row per fetch of batch N with its extract id and verdict;
 * ``rows/batch_id=N``: the staged rows of the accepted fetches, tagged with url and fetch time.
 
 The current staging result is derived, not rewritten: per url the latest fetch seen wins (an
-older fetch arriving late loses), urls sharing an extract id are skipped, and only rows of
+older fetch arriving late loses), as its last batch has staged it, urls sharing an extract id are skipped, and only rows of
 winning accepted fetches count. A replayed batch rewrites only its own folders, so a restart
 neither loses nor repeats a fetch.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from ..functions.catalog import extract_id
 from ..operators.harmonize import ExtractSet, file_stats, verdicts
 from ..plans.staging import STAGING_COLUMNS
+from ..session import small_table
 from .exact_groups import run_stream
 
 FETCH_SCHEMA = T.StructType([
@@ -30,9 +32,22 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+def landed_fetches(lines: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store the lines of one batch; all lines so far of the fetches that it has lines of."""
+    spark, path = lines.sparkSession, f"{root}/lines"
+    (lines.withColumn("fetch_day", F.to_date("fetched_at")).write.mode("overwrite")
+          .option("partitionOverwriteMode", "static").partitionBy("fetch_day").parquet(f"{path}/batch_id={batch_id}"))
+    stored = T.StructType([*lines.schema.fields, T.StructField("fetch_day", T.DateType())])
+    batch = spark.read.schema(stored).parquet(f"{path}/batch_id={batch_id}")
+    fetches = small_table(batch.select("url", "fetched_at").distinct())
+    days = [r["day"] for r in fetches.select(F.to_date("fetched_at").alias("day")).distinct().collect()]
+    so_far = spark.read.schema(stored).parquet(path).where((F.col("batch_id") <= batch_id) & F.col("fetch_day").isin(days))
+    return so_far.join(fetches, ["url", "fetched_at"], "left_semi").select(*lines.columns)
+
+
 def stage_batch(lines: DataFrame, root: str, batch_id: int) -> None:
-    """Stage the whole fetches of one batch into ``fetches/`` and ``rows/``."""
-    x = ExtractSet(lines)
+    """Stage the fetches of one batch into ``fetches/`` and ``rows/``."""
+    x = ExtractSet(landed_fetches(lines, root, batch_id))
     typed = x.typed()
     v = verdicts(x.layout, file_stats(typed)).withColumn("extract_id", extract_id("url"))
     v.select("url", "fetched_at", "extract_id", "reason", F.col("bad_rows").cast("long")).write.mode(
@@ -47,11 +62,19 @@ def stage_batch(lines: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
 
 
+def seen_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch seen so far, as the last batch with lines of it has staged it."""
+    f = spark.read.schema(FETCH_SCHEMA).parquet(f"{root}/fetches")
+    last = f.groupBy("url", "fetched_at").agg(
+        F.max_by(F.struct("extract_id", "reason", "bad_rows", "batch_id"), "batch_id").alias("f"))
+    return last.select("url", "fetched_at", "f.*")
+
+
 def current_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Per url its latest fetch seen so far, with verdict and whether its id is usable."""
-    f = spark.read.schema(FETCH_SCHEMA).parquet(f"{root}/fetches")
-    latest = f.groupBy("url").agg(F.max_by(F.struct("fetched_at", "extract_id", "reason"), "fetched_at").alias("c"))
-    cur = latest.select("url", "c.fetched_at", "c.extract_id", "c.reason")
+    latest = seen_fetches(spark, root).groupBy("url").agg(
+        F.max_by(F.struct("fetched_at", "extract_id", "reason", "batch_id"), "fetched_at").alias("c"))
+    cur = latest.select("url", "c.*")
     shared = F.count(F.lit(1)).over(Window.partitionBy("extract_id"))
     return cur.withColumn("usable", (F.col("extract_id") != "") & (shared == 1))
 
@@ -59,18 +82,17 @@ def current_fetches(spark: SparkSession, root: str) -> DataFrame:
 def staged_result(spark: SparkSession, root: str) -> DataFrame:
     """The staging rows of all fetches seen so far, as batch staging over all dates would give."""
     cur = current_fetches(spark, root).where(F.col("usable") & F.col("reason").isNull())
-    rows = spark.read.parquet(f"{root}/rows").drop("batch_id")
-    return rows.join(cur.select("url", "fetched_at"), ["url", "fetched_at"], "left_semi").select(*STAGING_COLUMNS)
+    rows, key = spark.read.parquet(f"{root}/rows"), ["url", "fetched_at", "batch_id"]
+    return rows.join(cur.select(*key), key, "left_semi").select(*STAGING_COLUMNS)
 
 
 def rejected_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Every fetch seen with a failing verdict (or skipped for a missing or shared id)."""
-    f = spark.read.schema(FETCH_SCHEMA).parquet(f"{root}/fetches")
-    return f.where(F.col("reason").isNotNull() | (F.col("extract_id") == ""))
+    return seen_fetches(spark, root).where(F.col("reason").isNotNull() | (F.col("extract_id") == ""))
 
 
 def stream_extract_ingest(lines: DataFrame, root: str, once: bool = True):
-    """Stage fetched extract bodies continuously from a stream of whole fetches."""
+    """Stage fetched extract bodies continuously from a stream of their lines."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         stage_batch(batch, root, batch_id)
 
