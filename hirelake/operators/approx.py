@@ -2,25 +2,16 @@
 
 * distinct hires per (year, borough) from HyperLogLog++ (``approx_count_distinct``);
 * duration quantiles from Spark's Greenwald-Khanna ``percentile_approx``;
-* heavy-hitter start stations from per-partition Misra-Gries summaries, merged with the
-  standard mergeable-summary rule; every partition keeps at most ``k`` counters.
+* heavy-hitter start stations from Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.trips import trip_year
 from ..plans.models import hire_groups, trip_fact
-from ..session import materialize
 
 
 def approx_distinct_hires(trips: DataFrame, stations: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -39,47 +30,17 @@ def approx_duration_quantiles(trips: DataFrame, stations: DataFrame, accuracy: i
                     F.col("_q")[1].cast("long").alias("p90"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One partition's Misra-Gries summary (at most k counters) plus one row with its row total."""
-    counters: dict = {}
-    total = 0
-    for b in batches:
-        vc = b["key"].value_counts(dropna=False)
-        total += int(vc.sum())
-        for key, c in vc.items():
-            counters[key] = counters.get(key, 0) + int(c)
-        if len(counters) > k:
-            # subtract the (k+1)-th largest counter from all; at most k stay positive
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {key: c - cut for key, c in counters.items() if c > cut}
-    keys = [None if isinstance(x, float) and pd.isna(x) else x for x in counters]
-    yield pd.DataFrame({"key": keys + [None], "count": list(counters.values()) + [total],
-                        "is_total": [False] * len(keys) + [True]})
-
-
-def approx_top_stations(trips: DataFrame, k: int = 2000, support: float = 0.01) -> DataFrame:
+def approx_top_stations(trips: DataFrame, tracked: int = 16384, support: float = 0.01) -> DataFrame:
     """Start stations holding at least ``support`` of the rows, with estimated counts.
 
-    Each partition keeps at most ``k`` counters (one bounded-memory pass); summaries are
-    merged by summing counters and subtracting the (k+1)-th largest merged value. Estimates
-    undercount by at most rows / k. A station is returned when its estimate reaches
-    ``0.9 * support`` of all rows, which keeps every station at ``support`` or above and
-    none below ``support / 2`` as long as ``k >= 20 / support``.
+    Spark's frequent-items sketch keeps at most ``tracked`` stations and its estimates are off by
+    a few rows in ``tracked`` at most. A station is returned when its estimate reaches
+    ``0.9 * support`` of all rows, which keeps every station at ``support`` or above.
     """
-    keys = trips.select(F.col("startstation_name").alias("key"))
-    summaries = keys.mapInPandas(lambda it: _misra_gries(it, k), "key string, count long, is_total boolean")
-    summaries = materialize(summaries)
-    total = summaries.where("is_total").agg(F.sum("count")).collect()[0][0] or 0
-    merged = (summaries.where(~F.col("is_total")).groupBy("key")
-                       .agg(F.sum("count").cast("long").alias("count")))
-    # the (k+1)-th largest merged counter, from a distributed top-(k+1)
-    top = merged.orderBy(F.desc("count")).limit(k + 1).collect()
-    cut = top[k]["count"] if len(top) > k else 0
-    est = F.col("count") - F.lit(cut)
-    return (merged.where(est >= F.lit(0.9 * support * total))
-                  .select(F.col("key").alias("startstation_name"), est.cast("long").alias("count_estimate")))
-
-
-# Functions of this module run in Python workers; shipping them by value means workers
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    name = F.struct(F.col("startstation_name").alias("name")).alias("station")  # a missing name counts as one, too
+    most = int(1 / (0.8 * support)) + 1
+    top = trips.select(F.to_json(name).alias("station")).agg(
+        F.expr(f"approx_top_k(station, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = top.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(0.9 * support) * F.col("total"))
+    return found.select(F.from_json("t.item", "name string")["name"].alias("startstation_name"),
+                        F.col("t.count").alias("count_estimate"))

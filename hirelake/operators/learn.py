@@ -6,7 +6,7 @@ station), so only aggregated rows reach the model step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .graph import trip_edges
@@ -24,32 +24,33 @@ def _daily(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def demand_forecast_by_borough(trips: DataFrame, stations: DataFrame, cutoff: str | None = None,
-                               horizon: int = 28, weeks: int = 4) -> DataFrame:
+                               horizon: int = 28, half_life: int = 28) -> DataFrame:
     """Forecast daily hires per borough for ``horizon`` days from ``cutoff``.
 
-    The model is a seasonal level: for each borough and weekday, the mean of that weekday's
-    hires over the ``weeks`` weeks before the cutoff (days without hires count as zero).
-    ``cutoff`` defaults to 28 days before the last start day; only earlier days are used.
+    The model is a seasonal level: for each borough and weekday, the weighted mean of that
+    weekday's hires over all days before the cutoff (days without hires count as zero). A day's
+    weight halves with every ``half_life`` days of age. ``cutoff`` defaults to 28 days before the
+    last start day of any hire.
     """
     daily = _daily(trips, stations)
-    if cutoff is None:
-        cut = daily.agg(F.date_sub(F.max("day"), 28).alias("c"))
-    else:
-        cut = daily.sparkSession.range(1).select(F.to_date(F.lit(cutoff)).alias("c"))
-    cut_day = cut.collect()[0]["c"]
-    c = F.lit(cut_day)
-    train = daily.where(F.col("day") < c)
-    boroughs = train.select("borough").distinct()
-    window = boroughs.select("borough", F.explode(F.sequence(
-        F.date_sub(c, 7 * weeks), F.date_sub(c, 1))).alias("day"))
-    filled = (window.join(train, ["borough", "day"], "left")
-                    .select("borough", "day", F.coalesce("hires", F.lit(0)).alias("hires")))
-    level = filled.groupBy("borough", F.dayofweek("day").alias("dow")).agg(
-        F.avg("hires").alias("predicted"))
-    future = boroughs.select("borough", F.explode(F.sequence(c, F.date_add(c, horizon - 1))).alias("day"))
+    days = trips.agg(F.to_date(F.min("start_date")).alias("first"), F.to_date(F.max("start_date")).alias("last"))
+    cut = F.date_sub("last", 28) if cutoff is None else F.to_date(F.lit(cutoff))
+    span = days.select("first", cut.alias("cut")).collect()[0]
+    c, first = F.lit(span["cut"]).cast("date"), F.lit(span["first"]).cast("date")
+
+    def weight(day: Column) -> Column:
+        return F.pow(F.lit(0.5), F.datediff(c, day) / half_life)
+
+    hires = daily.where(F.col("day") < c).groupBy("borough", F.dayofweek("day").alias("dow")).agg(
+        F.sum(F.col("hires") * weight(F.col("day"))).alias("hires"))
+    calendar = (daily.sparkSession.range(1)
+                     .select(F.explode(F.when(first < c, F.sequence(first, F.date_sub(c, 1)))).alias("day"))
+                     .groupBy(F.dayofweek("day").alias("dow")).agg(F.sum(weight(F.col("day"))).alias("days")))
+    level = hires.join(F.broadcast(calendar), "dow").select("borough", "dow", (F.col("hires") / F.col("days")).alias("predicted"))
+    future = hires.select("borough").distinct().select(
+        "borough", F.explode(F.sequence(c, F.date_add(c, horizon - 1))).alias("day"))
     return (future.withColumn("dow", F.dayofweek("day")).join(level, ["borough", "dow"], "left")
-                  .select("borough", "day", F.greatest(F.coalesce("predicted", F.lit(0.0)), F.lit(0.0))
-                          .cast("double").alias("predicted")))
+                  .select("borough", "day", F.coalesce("predicted", F.lit(0.0)).alias("predicted")))
 
 
 def station_features(trips: DataFrame, stations: DataFrame) -> tuple[DataFrame, list[str]]:
