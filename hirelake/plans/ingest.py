@@ -184,10 +184,18 @@ def current_manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
         "extract_id", "date_from", "date_to", "row_count", "dtypes")
 
 
-def write_manifest_version(spark: SparkSession, lake_root: str, profiles: DataFrame) -> str:
-    """Merge this run's entries by id into the latest manifest and write it as a new version."""
+def write_manifest_version(spark: SparkSession, lake_root: str, profiles: DataFrame) -> str | None:
+    """Merge this run's entries by id into the latest manifest and write it as a new version.
+
+    Nothing is written, and None returned, when the latest manifest has all entries already.
+    """
     new = profiles.select("extract_id", "date_from", "date_to", "row_count", "dtypes")
     old = current_manifest(spark, lake_root)
+    if old is not None:
+        def entries(rows: DataFrame) -> DataFrame:
+            return rows.select("extract_id", F.to_json(F.struct("date_from", "date_to", "row_count", "dtypes")))
+        if entries(new).exceptAll(entries(old)).isEmpty():
+            return None
     merged = new if old is None else old.join(new.select("extract_id"), "extract_id", "left_anti").unionByName(new)
     version = int(time.time() * 1000)
     path = f"{lake_root}/manifest/v={version}"

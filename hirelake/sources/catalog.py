@@ -20,8 +20,8 @@ from ..functions.catalog import (EXTRACT_URL_PATTERN, clean_url, extract_id, is_
 
 # HTML comments and script elements, removed before anchors are looked for.
 HIDDEN_HTML = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
-# An <a> start tag, and the href attribute inside it (single or double quotes).
-ANCHOR_TAG = r"(?is)<a\s[^>]*>"
+# An <a> start tag, whose quoted values may hold '>', and the href attribute inside it (single or double quotes).
+ANCHOR_TAG = r"""(?is)<a\s(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 HREF_ATTR = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 

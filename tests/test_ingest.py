@@ -9,7 +9,8 @@ from oracle_compare import data_dir, rows_of_spark
 
 
 def _files(lake):
-    return sorted((p, os.path.getmtime(p)) for p in glob.glob(f"{lake}/extracts/*/*.parquet"))
+    found = glob.glob(f"{lake}/extracts/*/*.parquet") + glob.glob(f"{lake}/manifest/*/*")
+    return sorted((p, os.path.getmtime(p)) for p in found)
 
 
 def test_rerun_changes_nothing(spark, scratch_dir):
@@ -19,7 +20,7 @@ def test_rerun_changes_nothing(spark, scratch_dir):
     files, manifest = _files(lake), rows_of_spark(ingest.current_manifest(spark, lake))
     second = rows_of_spark(ingest.ingest_to_lake(t.url_catalog, t.extract_lines, "1900-01-01", "2999-12-31", lake))
     assert first == second
-    assert _files(lake) == files          # complete extracts were detected, not rewritten
+    assert _files(lake) == files          # complete extracts and an equal manifest are not rewritten
     assert rows_of_spark(ingest.current_manifest(spark, lake)) == manifest
     loaded = {r[1]: r[3] for r in first if r[2] == "loaded"}
     counts = {r["extract_id"]: r["count"] for r in
