@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .operators import reports
 from .plans import models
-from .session import warehouse_root
+from .session import materialize, warehouse_root
 from .sources.tables import Tables
 from .sources.warehouse import publish_view, replace_table
 
@@ -31,8 +31,9 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     fact = models.trip_fact(t.staged_trips, t.station_boroughs)
     from .sources.warehouse import store_day_partitioned
-    store_day_partitioned(fact, f"{warehouse_root(spark, data_dir)}/bh_fact")
-    return fact
+    path = f"{warehouse_root(spark, data_dir)}/bh_fact"
+    store_day_partitioned(fact, path)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def trip_fact_legacy_end_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,10 +298,10 @@ def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- staging ------------------------------------------------------------------------------
 
-def _staging_table(spark: SparkSession, data_dir: str) -> str:
-    """The managed staging table, seeded once from the source staging rows, by export."""
+def _staging_table(spark: SparkSession, data_dir: str, name: str = "staged_trips") -> str:
+    """A managed staging table, seeded once from the source staging rows, by export."""
     from .plans.staging import write_staging
-    path = f"{warehouse_root(spark, data_dir)}/staged_trips"
+    path = f"{warehouse_root(spark, data_dir)}/{name}"
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
@@ -341,15 +342,16 @@ def stage_trips_by_manifest(spark: SparkSession, data_dir: str, lo: str = ALL_DA
 
 def replace_export_partitions(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
                               hi: str = ALL_DAYS[1], mode: str = "replace") -> DataFrame:
-    """Staging rows after reloading [lo, hi]: reloaded exports replace their earlier rows."""
-    from .plans.staging import stage_trips as stage, upsert_exports, write_staging, read_staging
+    """Source staging rows after reloading [lo, hi], stored whole.
+
+    Reloaded exports replace their earlier rows; with ``mode='append'`` they are added to them.
+    Windows of earlier calls have no effect.
+    """
+    from .plans.staging import stage_trips as stage, upsert_exports
     t = _t(spark, data_dir)
-    new_rows = stage(t.extract_lines, lo, hi).rows()
-    if mode == "append":
-        return upsert_exports(t.staged_trips, new_rows, "append")
-    path = _staging_table(spark, data_dir)
-    write_staging(new_rows, path)
-    return read_staging(spark, path)
+    new_rows = materialize(stage(t.extract_lines, lo, hi).rows())
+    return replace_table(upsert_exports(t.staged_trips, new_rows, mode),
+                         f"{warehouse_root(spark, data_dir)}/reloaded_trips")
 
 
 # ---- seeds and outlines -------------------------------------------------------------------
@@ -395,7 +397,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_D
     t = _t(spark, data_dir)
     wh = warehouse_root(spark, data_dir)
     geo = models.geo_dimension(t.borough_outlines, t.borough_population)
-    return refresh(t.extract_lines, t.station_boroughs, geo, _staging_table(spark, data_dir),
+    # The refresh alone writes its staging table, so the fact never misses a change to it.
+    return refresh(t.extract_lines, t.station_boroughs, geo, _staging_table(spark, data_dir, "refresh/staged_trips"),
                    f"{wh}/refresh/bh_fact", f"{wh}/refresh/bh_core_agg", lo, hi)
 
 
@@ -411,12 +414,15 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0]
 
 # ---- streaming ----------------------------------------------------------------------------
 
-def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over one source table of ``data_dir`` (its Parquet file or folder)."""
+def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
+    """A file stream over one source table of ``data_dir`` (its Parquet file or folder).
+
+    The path is a pattern because Spark streams a single file only when a pattern finds it.
+    """
     from .sources.tables import table_path
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-                 .option("maxFilesPerTrigger", max_files).parquet(data_dir))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                 .parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet"))
 
 
 def stream_trips_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,13 +85,14 @@ def record_flags(typed: DataFrame) -> DataFrame:
 
 
 def file_stats(flagged: DataFrame) -> DataFrame:
-    """Per url: record counts, bad ids and times, earliest and latest start (partial aggregation)."""
+    """Per url: record counts, bad ids and times, records with both times, earliest and latest start (partial aggregation)."""
     return flagged.groupBy("url").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count_if(F.col("bad_id")).cast("long").alias("bad_ids"),
         F.count_if(F.col("bad_time")).cast("long").alias("bad_times"),
         F.count_if(F.col("start_text").isNotNull() & is_blank("start_text")).cast("long").alias("empty_start"),
         F.count_if(F.col("end_text").isNotNull() & is_blank("end_text")).cast("long").alias("empty_end"),
+        F.count_if(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).cast("long").alias("timed"),
         F.min("start_date").alias("min_start"), F.max("start_date").alias("max_start"))
 
 

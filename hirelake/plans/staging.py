@@ -44,8 +44,9 @@ class StagedExtracts:
         files = files.join(shared, "extract_id")
         if lo is not None or hi is not None:
             day = F.to_date("min_start")
-            files = files.where(day.between(F.to_date(F.lit(lo or "0001-01-01")),
-                                            F.to_date(F.lit(hi or "9999-12-31"))))
+            # Files without any readable start date stay, so that they are reported.
+            files = files.where(day.isNull() | day.between(F.to_date(F.lit(lo or "0001-01-01")),
+                                                           F.to_date(F.lit(hi or "9999-12-31"))))
         if chosen_ids is not None:
             files = files.join(broadcast_if_small(chosen_ids.select("extract_id").distinct()),
                                "extract_id", "left_semi")
@@ -58,7 +59,8 @@ class StagedExtracts:
                                  .when(F.col("_urls") > 1, F.lit("duplicate_id"))
                                  .otherwise(F.col("reason")).alias("reason"),
                                 F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows")))
-        self.accepted = (files.where(~skipped & F.col("reason").isNull())
+        # A file without a complete record gives no rows, so it replaces no export either.
+        self.accepted = (files.where(~skipped & F.col("reason").isNull() & (F.col("timed") > 0))
                          .select("url", "fetched_at",
                                  F.concat("extract_id", F.lit(".parquet")).alias("export_id")))
 
