@@ -1,7 +1,7 @@
 """Write a collection's token ids as compressed files, and read documents back from them.
 
-A first pass counts every id. With that one table, a second pass codes blocks of whole documents
-in the order of ``doc_id``. Under the given path, ``frequencies`` has the table and ``blocks`` one
+Every text is encoded once, and the ids are stored and counted. With that one table of counts,
+blocks of whole documents are coded in the order of ``doc_id``. Under the given path, ``frequencies`` has the table and ``blocks`` one
 row for each block, with its documents' ids and lengths beside the coded ids (see ``codec``).
 """
 
@@ -17,27 +17,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from .codec import Block, Frequencies, decode, encode
-from .common import share_package
-from .tokens import counted, encoded
+from .common import share_package, stored
+from .tokens import encoded, id_type
 
 BLOCK_TOKENS = 1 << 20
 _BLOCKS = ("part int, block int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
            "lanes int, states binary, offsets array<long>, words binary, crc32 long")
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``(id, n)``: how often each token id occurs in the texts and their ends."""
+def text_ids(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id``, ``tie`` (a hash of the text) and ``ids``, numbers of the type ``kind``, of every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [x.astype(kind).tobytes() for x in encoded(batch.column("text"), tokenizer, end_id)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tie"), pa.array(ids, pa.binary())],
+                                             names=["doc_id", "tie", "ids"])
+
+    share_package(docs.sparkSession)
+    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+                .mapInArrow(run, "doc_id long, tie long, ids binary"))
+
+
+def count_ids(texts: DataFrame, kind: str) -> DataFrame:
+    """``(id, n)``: how often each token id occurs in the result of ``text_ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            seen = counted(batch.column("text"), tokenizer, end_id)
-            total = np.pad(total, (0, max(0, len(seen) - len(total))))
-            total[:len(seen)] += seen
+            for ids in batch.column("ids"):
+                seen = np.bincount(np.frombuffer(ids.as_buffer(), dtype=kind), minlength=len(total))
+                seen[:len(total)] += total
+                total = seen
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
-    share_package(docs.sparkSession)
-    return docs.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return texts.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _table(frequencies: DataFrame) -> Frequencies:
@@ -55,7 +68,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_
     are separate documents, and an empty table gives files without blocks. ``path`` must not exist.
     """
     spark = docs.sparkSession
-    count_ids(docs, tokenizer, end_id).coalesce(1).write.parquet(f"{path}/frequencies")
+    kind = id_type(tokenizer, end_id)
+    texts = stored(text_ids(docs, tokenizer, end_id, kind))
+    count_ids(texts, kind).coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(_table(spark.read.parquet(f"{path}/frequencies")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +91,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_
 
         size = 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(batch.column("text"), tokenizer, end_id)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 doc_ids.append(doc_id)
-                waiting.append(ids)
-                size += len(ids)
+                waiting.append(np.frombuffer(ids.as_py(), dtype=kind))
+                size += len(waiting[-1])
                 if size >= block_tokens:
                     yield block()
                     size = 0
@@ -90,9 +105,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
                         ("doc_ids", longs), ("doc_tokens", longs), ("lanes", pa.int32()), ("states", pa.binary()),
                         ("offsets", longs), ("words", pa.binary()), ("crc32", pa.int64())])
-    (docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-         .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-         .mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks"))
+    (texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+          .mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

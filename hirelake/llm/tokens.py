@@ -7,7 +7,6 @@ other. A word's ids are looked up once in each worker process and kept while the
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -71,16 +70,9 @@ def _ids(path: str) -> WordIds:
     return _open.get(path) or _open.setdefault(path, WordIds(path))
 
 
-def counted(texts: pa.Array, path: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all texts and their ends together."""
-    ids, seen = _ids(path), Counter()
-    for text in texts.cast(pa.large_binary()):
-        seen.update((text.as_py() or b"").split())
-    found = [ids[word] for word in seen]
-    weights = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(x) // 4 for x in found])
-    total = np.bincount(np.frombuffer(b"".join(found), dtype="<u4"), weights, minlength=end_id + 1).astype(np.int64)
-    total[end_id] += len(texts)
-    return total
+def id_type(path: str, end_id: int) -> str:
+    """The smallest numpy type, of 2 or 4 bytes, that has room for every id."""
+    return "<u2" if max(Tokenizer.from_file(path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
 
 def encoded(texts: pa.Array, path: str, end_id: int) -> Iterable[np.ndarray]:
