@@ -1,7 +1,8 @@
 """Parsing trip time text into wall-clock ``TIMESTAMP_NTZ`` values.
 
 Accepted shapes: ``d/M/yyyy H:mm[:ss]`` (day first unless ``month_first``) and
-``yyyy-M-d H:mm[:ss]``, after removing surrounding blanks. A slash date is rewritten into
+``yyyy-M-d H:mm[:ss]``, after removing surrounding blanks. With ``month_first='if possible'`` a
+slash date is read month first, and day first where no such month or day exists. A slash date is rewritten into
 the ISO order and the text is then cast with ``try_cast(... AS TIMESTAMP_NTZ)``: impossible
 dates and times give NULL instead of rolling over, and no session time zone is involved.
 Each text is matched by one shape test and at most one rewrite, which keeps the generated
@@ -22,8 +23,10 @@ def is_blank(text: Column | str) -> Column:
     return t.isNull() | (F.regexp_replace(t, r"\s", "") == "")
 
 
-def parse_trip_time(text: Column | str, month_first: bool = False) -> Column:
+def parse_trip_time(text: Column | str, month_first: bool | str = False) -> Column:
     """Timestamp of a trip time text, NULL when blank or not a valid time of an accepted shape."""
+    if month_first == "if possible":
+        return F.coalesce(parse_trip_time(text, True), parse_trip_time(text, False))
     t = F.trim(F.col(text) if isinstance(text, str) else text)
     order = "$3-$1-$2 $4:$5$6" if month_first else "$3-$2-$1 $4:$5$6"
     iso = (F.when(t.rlike(ISO_TIME), t)

@@ -69,9 +69,14 @@ def typed_records(records: DataFrame, layout: DataFrame, month_first: bool = Fal
         _field("pos_end_date").alias("end_text"),
         _field("pos_startstation_name").alias("start_name"),
         _field("pos_endstation_name").alias("end_name"))
-    return (r.withColumn("rental_id", coerce_rental_id("id_text"))
-             .withColumn("start_date", parse_trip_time("start_text", month_first))
-             .withColumn("end_date", parse_trip_time("end_text", month_first)))
+    return typed_texts(r, month_first)
+
+
+def typed_texts(texts: DataFrame, month_first: bool | str = False) -> DataFrame:
+    """Adds the typed values of ``id_text``, ``start_text`` and ``end_text``."""
+    return (texts.withColumn("rental_id", coerce_rental_id("id_text"))
+                 .withColumn("start_date", parse_trip_time("start_text", month_first))
+                 .withColumn("end_date", parse_trip_time("end_text", month_first)))
 
 
 def _bad_time(text: str, parsed: str) -> Column:
@@ -112,9 +117,9 @@ class ExtractSet:
     """The current fetches of a set of extract lines, with their layouts and typed records."""
 
     def __init__(self, lines: DataFrame, month_first: bool = False,
-                 synonyms: dict[str, list[str]] = SYNONYMS):
+                 synonyms: dict[str, list[str]] = SYNONYMS, latest: DataFrame | None = None):
         self.lines = lines
-        self.current = current_lines(lines)
+        self.current = current_lines(lines, latest)
         # one row per current fetch: computed once, then broadcast to the record rows
         self.headers = small_table(current_headers(self.current))
         self.layout = small_table(header_layout(self.headers, synonyms))
@@ -200,9 +205,9 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
-def extract_profile(lines: DataFrame, month_first: bool = False) -> DataFrame:
+def extract_profile(lines: DataFrame, month_first: bool = False, latest: DataFrame | None = None) -> DataFrame:
     """Per current extract with records and an id: start-date range, record count, column types."""
-    x = ExtractSet(lines, month_first)
+    x = ExtractSet(lines, month_first, latest=latest)
     recs = record_lines(x.current)
     stats = file_stats(record_flags(typed_records(recs, x.layout, month_first)))
     names = x.headers.select("url", F.posexplode(F.transform("names", lambda n: F.lower(n))).alias("p", "name"))

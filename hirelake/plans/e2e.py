@@ -1,4 +1,8 @@
-"""One window through every stage: listing pages to the checked models."""
+"""One window through every stage, each reading what the one before has stored.
+
+Listing pages give the saved catalog, its extracts go to the lake, and the lake's manifest chooses
+what is staged from there for the checked models.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.catalog import extract_links, write_url_catalog
+from ..sources.catalog import extract_links, read_url_catalog, write_url_catalog
+from ..sources.manifest import select_extracts_by_manifest
 from ..sources.seeds import load_boundaries, load_population_seed, load_station_seed
 from ..sources.tables import Tables
 from . import models
 from .ingest import ingest_to_lake, manifest_files
-from .staging import read_staging, stage_trips_by_manifest, write_staging
+from .staging import read_staging, stage_from_lake, write_staging
 
 STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType()),
                             T.StructField("rows", T.LongType())])
@@ -24,13 +29,12 @@ def end_to_end_refresh(spark: SparkSession, tables: Tables, root: str, lo: str,
     links = extract_links(tables.index_pages)
     write_url_catalog(links, f"{root}/url_catalog")
     steps.append(("listing", links.count()))
-    catalog = tables.url_catalog
+    catalog = read_url_catalog(spark, f"{root}/url_catalog")
     steps.append(("catalog", catalog.count()))
     statuses = ingest_to_lake(catalog, tables.extract_lines, lo, hi, f"{root}/lake")
     steps.append(("ingest_loaded", statuses.where(F.col("status") == "loaded").count()))
     chosen = manifest_files(spark, f"{root}/lake")
-    from ..sources.manifest import select_extracts_by_manifest
-    run = stage_trips_by_manifest(tables.extract_lines, select_extracts_by_manifest(chosen, lo, hi))
+    run = stage_from_lake(spark, f"{root}/lake", select_extracts_by_manifest(chosen, lo, hi))
     staging = f"{root}/staged_trips"
     if not _has(spark, staging):
         write_staging(tables.staged_trips, staging)

@@ -23,12 +23,13 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.catalog import clean_url, extract_id, first_period_date, is_extract_url
 from ..functions.csv import csv_fields
-from ..operators.harmonize import ExtractSet, file_stats, record_flags, typed_records
+from ..operators.harmonize import extract_profile
 from ..session import broadcast_if_small, materialize, small_table
-from ..sources.extracts import latest_fetches, record_lines
+from ..sources.extracts import current_headers, current_lines, latest_fetches, record_lines
 from ..sources.manifest import manifest_body, read_manifest
 
 STATUS_COLUMNS = ["url", "extract_id", "status", "row_count", "date_from", "date_to"]
@@ -56,17 +57,16 @@ def candidates(catalog: DataFrame, lines: DataFrame, lo: str, hi: str) -> DataFr
 
 def profile_bodies(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per chosen current body: record count, start-date range and column types."""
-    from ..operators.harmonize import extract_profile
-    sel = lines.join(broadcast_if_small(chosen.select("url").distinct()), "url", "left_semi")
-    return extract_profile(sel)
+    return extract_profile(lines, latest=broadcast_if_small(chosen.select("url", "fetched_at")))
 
 
 def ingest_plan(catalog: DataFrame, lines: DataFrame, lo: str, hi: str) -> tuple[DataFrame, DataFrame]:
     """(statuses, profiles of loaded extracts) for a window; nothing is written."""
     cand = candidates(catalog, lines, lo, hi)
     fetchable = cand.where(F.col("pre_status").isNull())
-    prof = profile_bodies(lines, fetchable).select("url", "date_from", "date_to", "row_count", "dtypes")
-    j = cand.join(broadcast_if_small(prof), "url", "left")
+    # Both results need it, and it reads every record: computed once.
+    prof = small_table(profile_bodies(lines, fetchable).select("url", "date_from", "date_to", "row_count", "dtypes"))
+    j = cand.join(prof, "url", "left")
     status = F.coalesce(F.col("pre_status"),
                         F.when(F.col("date_from").isNull(), F.lit("empty")).otherwise(F.lit("loaded")))
     loaded = status == "loaded"
@@ -85,14 +85,18 @@ def lake_column_name(name: Column, position: Column) -> Column:
     return F.when(low == "", F.concat(F.lit("_c"), position.cast("string"))).otherwise(low)
 
 
+def lake_headers(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``url``, ``fetched_at`` and lake column names in header order (``_names``) of the profiled extracts."""
+    headers = current_headers(current_lines(lines, broadcast_if_small(profiles.select("url", "fetched_at"))))
+    return small_table(headers.select(
+        "url", "fetched_at", F.transform("names", lambda n, i: lake_column_name(n, i + 1)).alias("_names")))
+
+
 def lake_records(lines: DataFrame, profiles: DataFrame, columns: list[str]) -> DataFrame:
     """Records of the profiled extracts as lake rows: one text column per name in ``columns``."""
-    x = ExtractSet(lines.join(broadcast_if_small(profiles.select("url")), "url", "left_semi"))
-    names = F.transform(x.headers["names"], lambda n, i: lake_column_name(n, i + 1))
-    heads = broadcast_if_small(
-        x.headers.select("url", "fetched_at", names.alias("_names"))
-                 .join(profiles.select("url", "extract_id"), "url"))
-    recs = record_lines(x.current).join(heads, ["url", "fetched_at"]).withColumn("_f", csv_fields("text"))
+    current = current_lines(lines, broadcast_if_small(profiles.select("url", "fetched_at")))
+    heads = broadcast_if_small(lake_headers(lines, profiles).join(profiles.select("url", "extract_id"), "url"))
+    recs = record_lines(current).join(heads, ["url", "fetched_at"]).withColumn("_f", csv_fields("text"))
     cols = []
     for c in columns:
         pos = F.array_position("_names", F.lit(c))
@@ -103,9 +107,7 @@ def lake_records(lines: DataFrame, profiles: DataFrame, columns: list[str]) -> D
 
 def header_columns(lines: DataFrame, profiles: DataFrame) -> list[str]:
     """Distinct lake column names over the headers of the profiled extracts (layout metadata)."""
-    x = ExtractSet(lines.join(broadcast_if_small(profiles.select("url")), "url", "left_semi"))
-    names = F.transform(x.headers["names"], lambda n, i: lake_column_name(n, i + 1))
-    rows = x.headers.select(F.explode(names).alias("n")).distinct().collect()
+    rows = lake_headers(lines, profiles).select(F.explode("_names").alias("n")).distinct().collect()
     return sorted(r["n"] for r in rows if r["n"] not in ("extract_id", "line_no", "fetched_at"))
 
 
@@ -114,11 +116,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def lake_extracts(spark: SparkSession, lake_root: str) -> DataFrame | None:
+def lake_extracts(spark: SparkSession, lake_root: str, ids: DataFrame | None = None,
+                  columns: list[str] | None = None) -> DataFrame | None:
+    """Stored records of all extracts, or of those in ``ids`` (``extract_id``); None before the first load.
+
+    Only the partitions of ``ids`` are read. Ids are text, so '01' keeps its form. ``columns`` names
+    the text columns wanted, NULL where an extract has none; by default, all that any extract has.
+    """
     path = f"{lake_root}/extracts"
     if not _exists(spark, path):
         return None
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    if columns is None:
+        fixed = ("extract_id", "line_no", "fetched_at")
+        columns = [c for c in spark.read.option("mergeSchema", "true").parquet(path).columns if c not in fixed]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
+                          + [T.StructField("line_no", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+                             T.StructField("extract_id", T.StringType())])
+    lake = spark.read.schema(schema).parquet(path)
+    if ids is not None:  # one value for each chosen extract; literals prune partitions
+        lake = lake.where(F.col("extract_id").isin([r["extract_id"] for r in ids.select("extract_id").distinct().collect()]))
+    return lake
 
 
 def expected_fingerprints(lines: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -136,15 +153,11 @@ def complete_in_lake(spark: SparkSession, lake_root: str, lines: DataFrame,
     """Extract ids whose lake partition already equals the current body (count, fetch, checksum).
 
     Only the partitions of the chosen extracts are read, and only the columns the check
-    needs; the partition column is read as text so ids such as '01' keep their form.
+    needs.
     """
-    ids = [r["extract_id"] for r in profiles.select("extract_id").distinct().collect()]
-    paths = [f"{lake_root}/extracts/extract_id={i}" for i in ids]
-    paths = [p for p in paths if _exists(spark, p)]
-    if not paths:
+    lake = lake_extracts(spark, lake_root, profiles, [])
+    if lake is None:
         return profiles.select("extract_id").where(F.lit(False))
-    lake = (spark.read.schema("line_no long, fetched_at timestamp, extract_id string")
-                 .option("basePath", f"{lake_root}/extracts").parquet(*paths))
     have = lake.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("line_no")).alias("_h"),
         F.min("fetched_at").alias("_f0"), F.max("fetched_at").alias("_f1"))

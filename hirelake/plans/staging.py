@@ -12,14 +12,15 @@ broadcast semi join; record rows are never grouped by file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.catalog import extract_id
-from ..operators.harmonize import ExtractSet, file_stats, verdicts
+from ..operators.harmonize import SYNONYMS, ExtractSet, file_stats, record_flags, typed_texts, verdicts
 from ..session import broadcast_if_few, broadcast_if_small, materialize
 from ..sources.warehouse import replace_partitions
+from .ingest import lake_extracts
 
 STAGING_SCHEMA = T.StructType([
     T.StructField("rental_id", T.LongType()),
@@ -33,13 +34,17 @@ STAGING_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
 
 
 class StagedExtracts:
-    """Rows and rejects of one staging run over extract lines."""
-
-    def __init__(self, lines: DataFrame, lo: str | None = None, hi: str | None = None,
-                 chosen_ids: DataFrame | None = None, month_first: bool = False):
-        x = ExtractSet(lines, month_first)
-        self.typed = x.typed()
-        files = verdicts(x.layout, file_stats(self.typed)).withColumn("extract_id", extract_id("url"))
+    """Rows and rejects of one staging run over extract lines, or over the ``lake`` they were stored in."""
+
+    def __init__(self, lines: DataFrame | None, lo: str | None = None, hi: str | None = None,
+                 chosen_ids: DataFrame | None = None, month_first: bool | str = False, lake: DataFrame | None = None):
+        if lake is None:
+            x = ExtractSet(lines, month_first)
+            self.typed, layout, named = x.typed(), x.layout, extract_id("url")
+        else:  # the lake knows an extract by its id, not by its url
+            self.typed = lake_typed(lake, month_first)
+            layout, named = lake_layout(self.typed), F.col("url")
+        files = verdicts(layout, file_stats(self.typed)).withColumn("extract_id", named)
         shared = (files.groupBy("extract_id").agg(F.count(F.lit(1)).alias("_urls")))
         files = files.join(shared, "extract_id")
         if lo is not None or hi is not None:
@@ -95,6 +100,35 @@ def stage_trips_by_manifest(lines: DataFrame, chosen_ids: DataFrame,
     return StagedExtracts(lines, chosen_ids=chosen_ids, month_first=month_first)
 
 
+# Text columns that typed records have for the canonical ones, in the same order.
+_TEXTS = dict(zip(SYNONYMS, ("id_text", "start_text", "end_text", "start_name", "end_name")))
+
+
+def lake_typed(lake: DataFrame, month_first: bool | str = False) -> DataFrame:
+    """Lake records as typed trip records; ``url`` is the extract's id.
+
+    A text is NULL where the extract has no column under any of the known spellings.
+    """
+    texts = [F.coalesce(*[F.col(f"`{c}`") for c in SYNONYMS[name]]).alias(text) for name, text in _TEXTS.items()]
+    return record_flags(typed_texts(lake.select(F.col("extract_id").alias("url"), "fetched_at", "line_no", *texts), month_first))
+
+
+def lake_layout(typed: DataFrame) -> DataFrame:
+    """Per lake extract: the sorted names of canonical columns that none of its records has."""
+    absent = F.array(*[F.when(F.count(text) == 0, F.lit(name)) for name, text in _TEXTS.items()])
+    return typed.groupBy("url", "fetched_at").agg(F.array_sort(F.array_compact(absent)).alias("missing"))
+
+
+def stage_from_lake(spark: SparkSession, lake_root: str, chosen_ids: DataFrame,
+                    month_first: bool | str = False) -> StagedExtracts:
+    """Stage the chosen extracts from what the lake under ``lake_root`` has stored of them."""
+    spellings = [s for names in SYNONYMS.values() for s in names]
+    lake = lake_extracts(spark, lake_root, chosen_ids, spellings)
+    if lake is None:
+        raise ValueError(f"no extracts are stored under {lake_root}")
+    return StagedExtracts(None, month_first=month_first, lake=lake)
+
+
 # Rows per stored file of the staging table (the load chunk of the warehouse staging step).
 STAGING_FILE_ROWS = 500_000
 

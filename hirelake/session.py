@@ -55,13 +55,14 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     return f"{base.rstrip('/')}/{os.path.basename(os.path.normpath(source_dir))}-{tag}"
 
 
-def row_bound(df: DataFrame, max_rows: int) -> int | None:
-    """Exact row count of ``df`` if it is at most ``max_rows``, else None.
+def measured_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, which take at most ``max_bytes`` when written out as text.
 
-    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap on a big input.
+    Only ``max_rows + 1`` rows are ever measured, so the check stays cheap on a big input.
     """
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and total <= max_bytes
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -82,19 +83,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
 
 
 def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a materialised ``df`` for broadcast when its row count is at most ``max_rows``.
+    """Mark a materialised ``df`` for broadcast when its rows are few and take little room.
 
     For tables already stored by ``materialize`` (whose plan carries no size estimate),
-    counting at most ``max_rows + 1`` stored rows is the size check.
+    measuring at most ``max_rows + 1`` stored rows is the size check.
     """
-    return F.broadcast(df) if row_bound(df, max_rows) is not None else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the session's checkpoint folder (reliable, survives executor loss)."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("spark.checkpoint.dir must be set to a shared folder")
-    return df.checkpoint(eager=True)
+    return F.broadcast(df) if measured_small(df, max_rows) else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -26,9 +26,13 @@ def latest_fetches(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("fetches"))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """Lines of each url's latest fetch only (a semi join against the small fetch table)."""
-    latest = small_table(latest_fetches(lines).select("url", "fetched_at"))
+def current_lines(lines: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Lines of each url's latest fetch only (a semi join against the small fetch table).
+
+    ``latest`` (``url``, ``fetched_at``) names the fetches where they are known already.
+    """
+    if latest is None:
+        latest = small_table(latest_fetches(lines).select("url", "fetched_at"))
     return lines.join(latest, ["url", "fetched_at"], "left_semi")
 
 

@@ -29,17 +29,16 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
 
 def day_partitioned(fact: DataFrame, day_col: str = "start_day", time_col: str = "start_date",
-                    cluster_col: str = "startstation_borough", tie_col: str = "rental_id",
-                    partitions: int | None = None) -> DataFrame:
+                    cluster_col: str = "startstation_borough", tie_col: str = "rental_id") -> DataFrame:
     """Lay out fact rows for a per-day partitioned write, ordered by ``cluster_col`` within a day.
 
     Range partitioning on (day, cluster, tie) keeps each day in few files while splitting a
     hot day or hot cluster value over several tasks; the tie column breaks up a single hot
-    (day, cluster) pair.
+    (day, cluster) pair. Adaptive execution merges small ranges, so the shuffle setting may be
+    as high as the largest fact needs.
     """
     out = fact.withColumn(day_col, F.to_date(F.col(time_col)))
-    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (out.repartitionByRange(n, day_col, cluster_col, tie_col)
+    return (out.repartitionByRange(day_col, cluster_col, tie_col)
                .sortWithinPartitions(day_col, cluster_col))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.catalog import clean_url
 from hirelake.functions.csv import strip_line_end
+from hirelake.functions.times import parse_trip_time
 from hirelake.functions.wkt import parse_outline
 from hirelake.session import warehouse_root
 
@@ -23,3 +24,9 @@ def test_only_polygon_may_be_empty(spark):
     rows = spark.createDataFrame([("POLYGON EMPTY",), ("MULTIPOLYGON EMPTY",)], "g string")
     one, other = (r[0] for r in rows.select(parse_outline("g")).collect())
     assert one != other
+
+
+def test_slash_dates_month_first_where_possible(spark):
+    times = spark.createDataFrame([("02/03/2019 10:00",), ("25/03/2019 10:00",), ("31/02/2019 10:00",)], "t string")
+    got = [r[0] and (r[0].month, r[0].day) for r in times.select(parse_trip_time("t", "if possible")).collect()]
+    assert got == [(2, 3), (3, 25), None]
