@@ -180,16 +180,16 @@ def extract_quality_report(lines: DataFrame, month_first: bool = False) -> DataF
     x = ExtractSet(lines, month_first)
     typed = x.typed()
     named = F.to_timestamp_ntz(F.date_format(first_period_date("url"), "yyyy-MM-dd"))
-    per_id = (typed.where(F.col("rental_id").isNotNull()).groupBy("url", "rental_id")
-                   .agg(F.count(F.lit(1)).alias("_c"))
-                   .groupBy("url").agg(F.sum(F.col("_c") - 1).cast("long").alias("repeated_ids")))
-    early = (typed.where(F.col("start_date") < named).groupBy("url")
-                  .agg(F.count(F.lit(1)).cast("long").alias("early_starts")))
+    per_id = (typed.groupBy("url", "rental_id")
+                   .agg(F.count(F.lit(1)).alias("_c"), F.count_if(F.col("start_date") < named).alias("_early"))
+                   .groupBy("url").agg(
+                       F.sum(F.when(F.col("rental_id").isNotNull(), F.col("_c") - 1)).cast("long").alias("repeated_ids"),
+                       F.sum("_early").cast("long").alias("early_starts")))
     stats = file_stats(typed)
     v = verdicts(x.layout, stats)
     fetches = latest_fetches(x.lines).select("url", "fetches")
     zero = F.lit(0).cast("long")
-    return (fetches.join(v, "url", "left").join(per_id, "url", "left").join(early, "url", "left")
+    return (fetches.join(v, "url", "left").join(per_id, "url", "left")
             .select("url", "fetches",
                     F.coalesce("records", zero).alias("records"),
                     F.coalesce("empty_start", zero).alias("empty_start"),

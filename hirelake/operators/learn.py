@@ -54,9 +54,13 @@ def demand_forecast_by_borough(trips: DataFrame, stations: DataFrame, cutoff: st
 
 
 def station_features(trips: DataFrame, stations: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per station key: share of its (non-self) trip links going to each seed borough."""
-    e = trip_edges(trips).where(F.col("src") != F.col("dst"))
-    und = (e.select("src", "dst", "w").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
+    """Per station key: share of its (non-self) trip links going to each seed borough.
+
+    A station without such links has 0 everywhere, so a model falls back on how common boroughs are.
+    """
+    e = trip_edges(trips)
+    und = (e.select("src", "dst", "w").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
+            .withColumn("dst", F.when(F.col("src") != F.col("dst"), F.col("dst"))))
     seed = (stations.groupBy(F.col("station_name").alias("dst"))
                     .agg(F.countDistinct("borough").alias("_n"), F.min("borough").alias("nb")))
     seed = seed.where(F.col("_n") == 1).select("dst", "nb")
@@ -64,10 +68,10 @@ def station_features(trips: DataFrame, stations: DataFrame) -> tuple[DataFrame,
     # pivot on a borough index: names may differ only in case, which column names cannot
     idx = F.array_position(F.lit(boroughs), F.col("nb")).cast("int")
     slots = list(range(1, len(boroughs) + 1))
-    links = und.join(seed, "dst").withColumn("slot", idx).groupBy("src").pivot("slot", slots).agg(F.sum("w"))
+    links = und.join(seed, "dst", "left").withColumn("slot", idx).groupBy("src").pivot("slot", slots).agg(F.sum("w"))
     names = [str(i) for i in slots]
     filled = links.fillna(0, subset=names)
-    total = sum((F.col(f"`{n}`") for n in names), F.lit(0))
+    total = F.greatest(sum((F.col(f"`{n}`") for n in names), F.lit(0)), F.lit(1))
     feats = filled.select(F.col("src").alias("station_key"),
                           *[(F.col(f"`{n}`") / total).alias(f"f{i}") for i, n in enumerate(names)])
     return feats, boroughs

@@ -39,3 +39,12 @@ def test_classifier_holdout_accuracy(spark):
     majority = seed.borough.value_counts(normalize=True).iloc[0]
     assert acc > majority
     assert pred.where(F.col("borough").isNull()).count() == 0
+
+
+def test_every_unmapped_station_gets_a_borough(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    # Made up for the test: a station with round trips only.
+    lonely = t.staged_trips.limit(1).withColumns({"startstation_name": F.lit("Nowhere"), "endstation_name": F.lit("Nowhere")})
+    found, _ = unmapped_station_classifier(t.staged_trips.unionByName(lonely), t.station_boroughs)
+    rows = {r.station_key: r.borough for r in found.collect()}
+    assert all(rows.values()) and [k for k in rows if k.lower().startswith("nowhere")]
