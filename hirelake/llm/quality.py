@@ -29,8 +29,8 @@ LEFT_SHARE = 0.5
 
 SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_SCHEMA = ("doc_id long, source string, digest long, " + ", ".join(f"{c} long" for c in _COUNTS)
-           + ", lines array<struct<line: long, place: long, words: long>>")
+_SCHEMA = ("doc_id long, source string, digest long, copy long, " + ", ".join(f"{c} long" for c in _COUNTS)
+           + ", lines array<struct<line: long, words: long>>")
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +74,6 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     lines_first = np.searchsorted(text_of, np.arange(n + 1))
 
     line = folded.runs(from_word, to_word)
-    near = np.zeros(len(line) + 2, dtype=U64)
-    near[1:-1] = line
-    same_before, same_after = np.zeros(len(line), dtype=bool), np.zeros(len(line), dtype=bool)
-    same_before[1:] = text_of[1:] == text_of[:-1]
-    same_after[:-1] = same_before[1:]
-    place = mix(near[:-2] * same_before * U64(3) + near[2:] * same_after)
     order, new = _groups(mix(line ^ salt[text_of]))
     groups = np.flatnonzero(new)
     total = np.add.reduceat((to_word - from_word)[order], groups) if len(groups) else np.zeros(0, np.int64)
@@ -88,15 +82,15 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     first, total = first[by_text], total[by_text]
     lines = pa.ListArray.from_arrays(
         pa.array(np.searchsorted(text_of[first], np.arange(n + 1)), pa.int32()),
-        pa.StructArray.from_arrays([line[first].view(np.int64), place[first].view(np.int64), total],
-                                   names=["line", "place", "words"]))
+        pa.StructArray.from_arrays([line[first].view(np.int64), total], names=["line", "words"]))
+    copy = folded.runs(words.first[:-1], words.first[1:]).view(np.int64)
 
     symbols = np.isin(data, np.frombuffer(SYMBOLS, np.uint8))
     counts = [np.diff(words.first), per_text(chars, words.first), per_text(symbols, bounds),
               per_text(doubles, lines_first), per_text(repeated, words.first)]
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), part.column("source"), part.column("digest"), *map(pa.array, counts), lines],
-        names=["doc_id", "source", "digest", *_COUNTS, "lines"])
+        [part.column("doc_id"), part.column("source"), part.column("digest"), pa.array(copy), *map(pa.array, counts), lines],
+        names=["doc_id", "source", "digest", "copy", *_COUNTS, "lines"])
 
 
 def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +105,8 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
 
     ``base_failed`` marks documents under 50 words or with over half their words in repeated
     three-word windows. ``kept`` is false for those, and where lines common to the host leave less
-    than ``left_share`` of the words. Copies of a document are not many documents: a line counts
-    once for all places where its neighbouring lines are the same too. ``host_words`` are the
+    than ``left_share`` of the words. Copies of a document, which have the same words but for case
+    and spacing, are one document that holds a line. ``host_words`` are the
     words in common lines, ``digest`` a hash of the text.
 
     A null text is empty and fails; null hosts form one host; repeated rows get the same verdict;
@@ -122,8 +116,8 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
     measured = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), "text").mapInArrow(_measure_all, _SCHEMA)
                           .withColumn("row", F.monotonically_increasing_id()))
     hosts = measured.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
-    lines = measured.select("row", "source", F.inline("lines"))
-    common = (lines.groupBy("source", "line").agg(F.countDistinct("place").alias("holders"))
+    lines = measured.select("row", "source", "copy", F.inline("lines"))
+    common = (lines.groupBy("source", "line").agg(F.countDistinct("copy").alias("holders"))
                    .where(F.col("holders") >= line_documents)
                    .join(hosts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host")))
                    .where(F.col("holders") >= line_share * F.col("documents"))
@@ -132,7 +126,7 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
                   .groupBy("row").agg(F.sum("words").alias("host_words")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("host_words")
-    return (measured.drop("lines").join(found, "row", "left").drop("row")
+    return (measured.drop("lines", "copy").join(found, "row", "left").drop("row")
                     .withColumn("host_words", F.coalesce("host_words", F.lit(0)).cast("long"))
                     .withColumn("base_failed", failed)
                     .withColumn("kept", ~F.col("base_failed") & (left >= left_share * F.col("n_words"))))

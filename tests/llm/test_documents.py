@@ -46,6 +46,22 @@ def test_quality_removes_host_lines(spark):
     assert all(got[i].host_words == (40 if i < 30 else 0) for i in got)
 
 
+def own_words(i, n):
+    return " ".join(f"d{i}w{j}" for j in range(n))
+
+
+def judged(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    return {r.doc_id: r for r in quality.judge(docs).collect()}
+
+
+def test_quality_finds_menus_of_several_lines(spark):
+    """Made up: every page begins with the same 30 lines and ends with the same three."""
+    menu, footer = ("\n".join(f"{name}{i} to{i} here{i}" for i in range(n)) for name, n in (("menu", 30), ("foot", 3)))
+    got = judged(spark, [(i, "a", f"{menu}\n{own_words(i, 60 if i % 2 else 200)}\n{footer}") for i in range(20)])
+    assert all(r.host_words == 99 and r.kept == (i % 2 == 0) for i, r in got.items())
+
+
 def jaccard(a, b):
     a, b = (Counter(w.lower() for w in WORD.findall(t)) for t in (a, b))
     weigh = lambda c, w: 1 + np.log(c[w]) if c[w] else 0.0
