@@ -106,7 +106,7 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
     ``base_failed`` marks documents under 50 words or with over half their words in repeated
     three-word windows. ``kept`` is false for those, and where lines common to the host leave less
     than ``left_share`` of the words. Copies of a document, which have the same words but for case
-    and spacing, are one document that holds a line. ``host_words`` are the
+    and spacing, are one document, of the host and of those that hold a line. ``host_words`` are the
     words in common lines, ``digest`` a hash of the text.
 
     A null text is empty and fails; null hosts form one host; repeated rows get the same verdict;
@@ -115,7 +115,7 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
     share_package(docs.sparkSession)
     measured = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), "text").mapInArrow(_measure_all, _SCHEMA)
                           .withColumn("row", F.monotonically_increasing_id()))
-    hosts = measured.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
+    hosts = measured.groupBy("source").agg(F.countDistinct("copy").alias("documents"))
     lines = measured.select("row", "source", "copy", F.inline("lines"))
     common = (lines.groupBy("source", "line").agg(F.countDistinct("copy").alias("holders"))
                    .where(F.col("holders") >= line_documents)

@@ -62,6 +62,13 @@ def test_quality_finds_menus_of_several_lines(spark):
     assert all(r.host_words == 99 and r.kept == (i % 2 == 0) for i, r in got.items())
 
 
+def test_quality_counts_copies_once_for_the_limit(spark):
+    """Made up: 400 of a host's 420 pages are copies of one text; the others share a line."""
+    shared = "\n" + own_words(0, 40)
+    rows = [(i, "a", own_words(1, 60)) for i in range(400)] + [(i, "a", own_words(i, 60) + shared) for i in range(400, 420)]
+    assert all(r.host_words == (40 if i >= 400 else 0) for i, r in judged(spark, rows).items())
+
+
 def jaccard(a, b):
     a, b = (Counter(w.lower() for w in WORD.findall(t)) for t in (a, b))
     weigh = lambda c, w: 1 + np.log(c[w]) if c[w] else 0.0
