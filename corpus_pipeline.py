@@ -18,9 +18,17 @@ from hirelake.session import warehouse_root
 from hirelake.sources.tables import table_path
 
 
+def _with_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` (``rest`` and a new ``text``) with the columns of ``docs`` and the length of the new text."""
+    found = found.select("rest.*", "text")
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, unchanged."""
-    return chosen(docs, quality.judge(docs).where("kept").select("doc_id", "digest")).select("doc.*")
+    """Every row that the quality rules keep, without the lines common to its host."""
+    return _with_texts(docs, quality.judge(docs).where("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +45,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those of which nothing is left go."""
-    found = passages.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words").select("rest.*", "text")
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+    return _with_texts(docs, passages.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

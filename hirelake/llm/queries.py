@@ -86,8 +86,8 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every document."""
-    return quality.judge(_table(spark, data_dir, "documents")).drop("source", "digest")
+    """Every document's text without lines common to its host, with counts and verdict of the quality rules."""
+    return quality.judge(_table(spark, data_dir, "documents")).drop("rest")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

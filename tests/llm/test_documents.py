@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hirelake.llm import fingerprints, packing, quality, token_files
 from hirelake.llm.codec import Block, Frequencies, decode, encode
 
@@ -69,6 +70,17 @@ def test_quality_counts_copies_once_for_the_limit(spark):
     assert all(r.host_words == (40 if i >= 400 else 0) for i, r in judged(spark, rows).items())
 
 
+def test_quality_cuts_host_lines_from_texts(spark):
+    """Made up: a menu above, a notice within and a footer below every text."""
+    page = "Home  News\r\n{}\n\nnotice for all\n{}\n Notice for ALL\nfooter"
+    texts = {i: (own_words(i, 40), f"{own_words(i + 100, 40)} é") for i in range(12)}
+    docs = spark.createDataFrame([(i, "a", page.format(*t), 7) for i, t in texts.items()], "doc_id long, source string, text string, n_chars int")
+    assert {r.doc_id: r.text for r in quality.judge(docs).collect()} == {i: "\n\n".join(t) for i, t in texts.items()}
+    kept = corpus_pipeline.quality_rules(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 12
+    assert all(r.n_chars == len(r.text) and "footer" not in r.text for r in kept.collect())
+
+
 def jaccard(a, b):
     a, b = (Counter(w.lower() for w in WORD.findall(t)) for t in (a, b))
     weigh = lambda c, w: 1 + np.log(c[w]) if c[w] else 0.0
