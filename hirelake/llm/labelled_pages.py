@@ -40,4 +40,14 @@ PAGES = (
     """<body><header><h2>-Science daily</h2></header><main><article><p>+A comet will be seen low in the east before sunrise.</p>
     <p>+<a href="/m">A map of its path</a></p><p>+Bring a blanket.</p></article></main><aside><p>-Text of the week: how a telescope is made,
     told in twelve pictures and with very few words, for children and for all who like to build things.</p></aside><footer><ul><li>-Jobs</li></ul></footer></body>""",
+    """<body><div id="page" class="site has-sidebar"><h1>+Ferry to the islands</h1><p>+The ferry sails twice a day in summer and once in winter, and it
+    takes bicycles, dogs and small boats for a few coins more.</p><p>+Be early.</p><p>+On the way it calls at the old lighthouse, where the keeper's house is
+    now an inn with six rooms and a view of both shores.</p><p>+The last boat back leaves at six, and whoever misses it spends the night on the island.</p>
+    <div class="sidebar"><p>-Book a room in town for less than you would pay at the door.</p></div></div><footer>-Harbour office</footer></body>""",
+    """<body><div class="layout header-fixed"><nav><a href="/">-Start</a></nav><h2>+Mending a chair</h2><p>+Take the loose leg out, scrape off the old glue and
+    try whether it still fits without force.</p><p>+Glue it.</p><p>+Then tie a cord around all four legs, twist it tight with a stick, and leave the chair alone for a
+    day and a night.</p><p>+A chair that was mended in this way holds for another twenty years, if nobody rocks on it.</p>
+    <div class="newsletter"><p>-Have our best advice sent to you on the first of each month.</p></div></div></body>""",
+    """<body><div class="wrap with-sidebar"><main><h1>+Snow in May</h1><p>+Snow fell on the hills last night, for the first time in May since anybody has kept a record
+    of it.</p><p>+Sheep were brought down.</p><p>+By noon it had melted.</p></main><div class="widget"><p>-See the pictures that our readers took.</p></div></div></body>""",
 )

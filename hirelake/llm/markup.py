@@ -25,6 +25,8 @@ AROUND_NAMES = frozenset((
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promoted", "related",
     "recommended", "replies", "responses", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget", "contentinfo", "complementary", "alert"))
+# Names of comment sections, whose articles are comments.
+COMMENT_NAMES = frozenset(("comment", "comments", "discussion", "disqus", "replies", "responses"))
 MAIN = frozenset(("article", "main"))
 MAIN_NAMES = frozenset(("article", "main", "content", "post", "entry", "story"))
 
@@ -37,13 +39,18 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Block(NamedTuple):
-    """A stretch of text without a break; ``linked`` of its ``words`` lie in links."""
+    """A stretch of text without a break; ``linked`` of its ``words`` lie in links.
+
+    ``share`` is 0 for text in navigation, comments and the like. Of all other words of the page, it is
+    the part held by the innermost element whose name alone puts it around the article: little for an
+    advert, most for a wrapper named after a sidebar in it. Without such an element it is 1.
+    """
 
     text: str
     words: int
     linked: int
-    around: bool
     main: bool
+    share: float
 
 
 def _names(attributes: str) -> set[str]:
@@ -51,34 +58,55 @@ def _names(attributes: str) -> set[str]:
     return set(re.split(r"[^a-z0-9]+", found)) if found else set()
 
 
-def _part(tag: str, attributes: str, around: bool, main: bool) -> tuple[bool, bool]:
-    """Whether an element is around the article, and part of it, given the same of its parent."""
+class _Open(NamedTuple):
+    """An open element: whether its kind puts it around the article, the number of the element whose name does (0: none), and whether it is main."""
+
+    tag: str = ""
+    apart: bool = False
+    named: int = 0
+    main: bool = False
+
+
+def _part(tag: str, attributes: str, parent: _Open, number: int) -> _Open:
+    """The element that opens in ``parent``; ``number`` is its own, should its name put it around the article."""
     if tag in ("html", "body"):
-        return around, main
+        return parent._replace(tag=tag)
     names = _names(attributes) if "=" in attributes else set()
-    apart = names & AROUND_NAMES
-    main = main or tag in MAIN or not around and not apart and bool(names & MAIN_NAMES)
+    around = names & AROUND_NAMES
+    # An article within an element that is only named like a part around it starts afresh.
+    named = 0 if tag in MAIN and not parent.main else parent.named
+    main = parent.main or tag in MAIN or not (parent.apart or named or around) and bool(names & MAIN_NAMES)
+    apart = tag in AROUND
     if main:  # an article's own header holds its title
-        return around or tag in AROUND and tag != "header" or bool(apart - {"header"}), True
-    return around or tag in AROUND or bool(apart), False
+        apart, around = apart and tag != "header", around - {"header"}
+    return _Open(tag, parent.apart or apart or bool(around & COMMENT_NAMES), number if around else named, main)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order: character references decoded, white space made single."""
-    made: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, is around the article, is main
+    made: list[tuple[Block, int]] = []
+    stack = [_Open()]
+    held = [0]  # words in each element named like a part around the article; less those before it while it is open
+    total = 0
     text: list[str] = []
     linked = in_link = 0
 
     def finish() -> None:
-        nonlocal linked
+        nonlocal linked, total
         words = html.unescape("".join(text)).split()
         if words:
-            _, around, main = stack[-1] if stack else ("", False, False)
-            made.append(Block(" ".join(words), len(words), min(linked, len(words)), around, main))
+            _, apart, named, main = stack[-1]
+            made.append((Block(" ".join(words), len(words), min(linked, len(words)), main, float(not apart)), 0 if apart else named))
+            total += 0 if apart else len(words)
         text.clear()
         linked = 0
 
+    def leave() -> str:
+        element = stack.pop()
+        if element.named and element.named != stack[-1].named:
+            held[element.named] += total
+        return element.tag
+
     at = 0
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -100,14 +128,18 @@ def blocks(page: str) -> list[Block]:
             continue
         finish()
         if m["close"]:
-            if any(tag == x[0] for x in stack):
-                while stack.pop()[0] != tag:
+            if any(tag == x.tag for x in stack):
+                while leave() != tag:
                     pass
             in_link = 0
         elif tag not in VOID:
-            if tag in UNCLOSED and stack and stack[-1][0] == tag:
-                stack.pop()
-            stack.append((tag, *_part(tag, m["rest"], *(stack[-1][1:] if stack else (False, False)))))
+            if tag in UNCLOSED and stack[-1].tag == tag:
+                leave()
+            stack.append(_part(tag, m["rest"], stack[-1], len(held)))
+            if stack[-1].named == len(held):
+                held.append(-total)
     text.append(page[at:])
     finish()
-    return made
+    while len(stack) > 1:
+        leave()
+    return [b._replace(share=held[named] / total) if named else b for b, named in made]

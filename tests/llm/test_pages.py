@@ -20,6 +20,19 @@ def test_main_text():
     assert blocks("") == [] and extraction.main_text("<p", tree) == ""
 
 
+def test_wrappers_named_after_other_parts():
+    """Made up: elements around the whole page whose names mention a sidebar, a header or comments."""
+    tree = extraction.trained()
+    long = "The mill had stood still for thirty years when two sisters bought it and began to clear the race of stones and mud."
+    body = f"<h1>The mill</h1><p>{long}</p><p>It turns.</p><p>{long}</p>"
+    want = f"The mill\n\n{long}\n\nIt turns.\n\n{long}"
+    side = '<div class="sidebar"><p>Flour at half price until the end of the week</p></div>'
+    for page in (f'<div class="site has-sidebar"><article>{body}</article>{side}</div>', f'<div class="site has-sidebar">{body}{side}</div>',
+                 f'<main><div class="social-layout"><article class="post no-sidebar">{body}</article></div></main>{side}',
+                 f'<div class="site header-top"><main>{body}</main><section class="comments"><article><p>{long}</p></article></section></div>'):
+        assert extraction.main_text(page, tree) == want
+
+
 def test_held_out_pages():
     """Each labelled page in turn, classified by a tree trained on the others."""
     right = total = 0
