@@ -7,13 +7,17 @@ import re
 from typing import NamedTuple
 
 # Elements whose content is never text of the page.
-HIDDEN = ("script", "style", "title", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "select",
-          "textarea", "button")
+HIDDEN = ("script", "style", "title", "noscript", "template", "iframe", "object", "svg", "canvas", "select",
+          "textarea", "button", "annotation", "annotation-xml")
 # Elements that don't interrupt a line of text.
 INLINE = frozenset((
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-    "tt", "u", "var", "wbr"))
+    "tt", "u", "var", "wbr",
+    # formulas
+    "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
+    "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable",
+    "mtd", "mtext", "mtr", "munder", "munderover", "semantics"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 # Elements that end where the next of their kind begins.
 UNCLOSED = frozenset(("p", "li", "dt", "dd", "tr", "td", "th"))
@@ -31,9 +35,11 @@ MAIN = frozenset(("article", "main"))
 MAIN_NAMES = frozenset(("article", "main", "content", "post", "entry", "story"))
 
 _ATTRIBUTE = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# What follows the name of an element that closes itself; a slash at the end of a bare value belongs to the value.
+_CLOSED = r"""(?:=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>]++)|"[^"]*"|'[^']*'|[^'">=])*/>"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b" + _ATTRIBUTE + r">.*?</(?P=hidden)\s*>"
-    r"|<(?:script|style)\b.*\Z|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>" + _ATTRIBUTE + r")(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])(?:" + _CLOSED + "|" + _ATTRIBUTE + r">.*?</(?P=hidden)\s*>)"
+    r"|<(?:script|style)(?=[\s/>]).*\Z|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>" + _ATTRIBUTE + r")(?:>|\Z)"
     r"|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

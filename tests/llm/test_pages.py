@@ -33,6 +33,14 @@ def test_wrappers_named_after_other_parts():
         assert extraction.main_text(page, tree) == want
 
 
+def test_hidden_elements_end_where_they_should():
+    """Made up: elements that close themselves or only begin with a hidden one's name, and a formula."""
+    page = """<article><p>One <svg class="i" viewBox="0 0 1 1"/>two.</p><p>Three.</p><svg-icon></svg-icon><p>Four<svg/>.</p><svg hidden/><p>Five.</p>
+    <svg><text>no</text></svg><script src=/a/>no()</script><style-guide><p>Six.</p></style-guide><p>So <math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup>
+    <mo>=</mo> <mn>4</mn></mrow><annotation encoding="application/x-tex">x^2=4</annotation></semantics></math> holds.</p></article>"""
+    assert [b.text for b in blocks(page)] == ["One two.", "Three.", "Four .", "Five.", "Six.", "So x2 = 4 holds."]
+
+
 def test_held_out_pages():
     """Each labelled page in turn, classified by a tree trained on the others."""
     right = total = 0
