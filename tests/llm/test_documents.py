@@ -81,6 +81,14 @@ def test_quality_cuts_host_lines_from_texts(spark):
     assert all(r.n_chars == len(r.text) and "footer" not in r.text for r in kept.collect())
 
 
+def test_quality_stage_keeps_repeated_rows(spark):
+    """Made up: equal texts with equal or without ids, which are rows of their own."""
+    text = own_words(0, 60)
+    rows = [(1, "a", text, "x"), (1, "a", text, "x"), (None, "a", text, "x"), (None, "b", text, "y"), (2, "a", "short", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, lang string")
+    assert Counter(map(tuple, corpus_pipeline.quality_rules(spark, docs, "").collect())) == Counter(rows[:4])
+
+
 def jaccard(a, b):
     a, b = (Counter(w.lower() for w in WORD.findall(t)) for t in (a, b))
     weigh = lambda c, w: 1 + np.log(c[w]) if c[w] else 0.0
