@@ -1,4 +1,4 @@
-"""The operations applied to the tables ``documents``, ``pages`` and ``labels`` of a data folder."""
+"""The operations with production settings: on the tables of a data folder, or on conversations and vectors given."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ..session import warehouse_root
 from ..sources.tables import table_path
-from . import extraction, fingerprints, mixing, packing, passages, quality, reputation, sharding, similar, token_files
+from . import (chat, extraction, fingerprints, mixing, negatives, packing, passages, quality, reputation, sharding, similar,
+               token_files, whitening)
 
 SHARDS = 40
 TEXT_END = 1
@@ -100,3 +101,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return found.select("rest.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations for training, read them back and digest their turns and the texts that count for the loss."""
+    read = chat.format_chats(turns).select(
+        "conv_id", "fault", chat.formatted("segments").alias("text"), F.array_join(chat.learned("segments"), "").alias("learned"))
+    said = read.withColumn("turns", chat.read_turns(F.col("text")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return said.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"), "fault")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose ``vec_id`` is divisible by 50, among all vectors."""
+    rows = negatives.quantized(embeddings, 256).withColumn("anchor", F.col("vec_id") % 50 == 0)
+    return negatives.mine(rows).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def whitened_vectors(vectors: DataFrame, most: int = 8) -> DataFrame:
+    """Whiten ``vector``, an array of whole numbers, of all rows: one row for each of the first components.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows, null where
+    that exceeds a long. ``whitened`` and ``explained`` are null where the vectors don't vary.
+    """
+    found = whitening.fit(vectors)
+    out, error = whitening.whitened_with_error(vectors.select("vec_id", "vector"), found, most)
+    total = found.variances.sum()
+    shares = F.lit([float(v / total) if total > 0 else None for v in found.variances[:most]]).cast("array<double>")
+    apart = F.zip_with("vector", F.lit([int(s) for s in found.sums]).cast("array<long>"), lambda x, s: x * found.rows - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    out = out.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return out.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.rows).cast("long").alias("n"), "deviation",
+        F.nanvl("whitened", F.lit(None)).alias("whitened"), F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
