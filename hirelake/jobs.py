@@ -7,14 +7,16 @@ taken from the session, and return what they stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import reports
+from .operators import movements, reports
 from .plans import models
 from .session import materialize, warehouse_root
 from .sources.tables import Tables
-from .sources.warehouse import publish_view, replace_table
+from .sources.warehouse import publish_view, replace_table, store_day_partitioned
 
 # Default window of the windowed jobs: every hire of the data set starts inside it.
 ALL_DAYS = ("1900-01-01", "2999-12-31")
@@ -30,7 +32,6 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hire fact, stored by start day (ordered by start borough within a day), replaced whole."""
     t = _t(spark, data_dir)
     fact = models.trip_fact(t.staged_trips, t.station_boroughs)
-    from .sources.warehouse import store_day_partitioned
     path = f"{warehouse_root(spark, data_dir)}/bh_fact"
     store_day_partitioned(fact, path)
     return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
@@ -193,6 +194,31 @@ def boundary_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(_t(spark, data_dir).borough_outlines)
 
 
+# ---- movements ----------------------------------------------------------------------------
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.peak_bikes_in_use(_t(spark, data_dir).staged_trips)
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.bike_relocations(_t(spark, data_dir).lake_rows)
+
+
+def station_stock_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.station_stock_needed(_t(spark, data_dir).staged_trips)
+
+
+def station_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table for demand models, stored whole."""
+    features = movements.station_demand_features(_t(spark, data_dir).staged_trips)
+    return replace_table(features, f"{warehouse_root(spark, data_dir)}/station_demand")
+
+
+def station_usage_by_hour_and_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return movements.station_usage_by_hour_and_borough(t.staged_trips, t.station_boroughs)
+
+
 # ---- catalog ------------------------------------------------------------------------------
 
 def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +380,40 @@ def replace_export_partitions(spark: SparkSession, data_dir: str, lo: str = ALL_
                          f"{warehouse_root(spark, data_dir)}/reloaded_trips")
 
 
+def load_lake_window(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0], hi: str = ALL_DAYS[1],
+                     load: str | None = None) -> DataFrame:
+    """Append the lake's extracts that the manifest dates in [lo, hi] to a staging table; returns the rows added.
+
+    Nothing is replaced: every call adds its rows. To repeat a call that stopped, give it a ``load``
+    id and repeat it with the same one; its rows are then stored once.
+    """
+    from .plans.lake_load import LakeLoad
+    from .plans.staging import STAGING_SCHEMA
+    from .sources.loads import append_load
+    t = _t(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir)}/lake_loads"
+    append_load(t.staged_trips.to(STAGING_SCHEMA), f"{root}/staged_trips", "before")
+    load = load or uuid.uuid4().hex
+    run = LakeLoad(t.lake_manifest, t.lake_rows, lo, hi)
+    append_load(run.rejects, f"{root}/rejects", load)
+    return append_load(run.rows, f"{root}/staged_trips", load)
+
+
+def rebuild_mart_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored staging table, fact and mart by what the lake and its manifest alone give; returns the mart."""
+    from .plans.lake_load import LakeLoad
+    from .plans.staging import replace_staging
+    t = _t(spark, data_dir)
+    wh = warehouse_root(spark, data_dir)
+    run = LakeLoad(t.lake_manifest, t.lake_rows)
+    replace_table(run.rejects, f"{wh}/rebuild_rejects")
+    fact = models.trip_fact(replace_staging(run.rows, f"{wh}/staged_trips"), t.station_boroughs)
+    store_day_partitioned(fact, f"{wh}/bh_fact")
+    stored = spark.read.schema(fact.schema).parquet(f"{wh}/bh_fact")
+    geo = models.geo_dimension(t.borough_outlines, t.borough_population)
+    return replace_table(models.borough_year_mart(stored, geo), f"{wh}/bh_core_agg")
+
+
 # ---- seeds and outlines -------------------------------------------------------------------
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

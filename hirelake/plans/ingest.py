@@ -31,6 +31,7 @@ from ..operators.harmonize import extract_profile
 from ..session import broadcast_if_small, materialize, small_table
 from ..sources.extracts import current_headers, current_lines, latest_fetches, record_lines
 from ..sources.manifest import manifest_body, read_manifest
+from ..sources.warehouse import exists
 
 STATUS_COLUMNS = ["url", "extract_id", "status", "row_count", "date_from", "date_to"]
 
@@ -111,11 +112,6 @@ def header_columns(lines: DataFrame, profiles: DataFrame) -> list[str]:
     return sorted(r["n"] for r in rows if r["n"] not in ("extract_id", "line_no", "fetched_at"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def lake_extracts(spark: SparkSession, lake_root: str, ids: DataFrame | None = None,
                   columns: list[str] | None = None) -> DataFrame | None:
     """Stored records of all extracts, or of those in ``ids`` (``extract_id``); None before the first load.
@@ -124,7 +120,7 @@ def lake_extracts(spark: SparkSession, lake_root: str, ids: DataFrame | None = N
     the text columns wanted, NULL where an extract has none; by default, all that any extract has.
     """
     path = f"{lake_root}/extracts"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     if columns is None:
         fixed = ("extract_id", "line_no", "fetched_at")
@@ -182,7 +178,7 @@ def write_extracts(lines: DataFrame, profiles: DataFrame, lake_root: str,
 def current_manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
     """Entries of the latest manifest version, or None before the first load."""
     path = f"{lake_root}/manifest"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     versions = spark.read.text(path)
     latest = versions.agg(F.max("v").alias("v"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import broadcast_if_few, materialize
-from ..sources.warehouse import store_day_partitioned
+from ..sources.warehouse import exists, store_day_partitioned
 from . import models
 from .staging import read_staging, stage_trips, write_staging
 
@@ -31,11 +31,6 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def store_mart_by_year(mart: DataFrame, path: str, mode: str) -> None:
     (mart.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("year").parquet(path))
@@ -52,7 +47,7 @@ def incremental_mart_refresh(lines: DataFrame, stations: DataFrame, geo: DataFra
     spark = lines.sparkSession
     new_rows = materialize(stage_trips(lines, lo, hi).rows())
     staged = read_staging(spark, staging_path)
-    if not (_exists(spark, f"{fact_path}/_SUCCESS") and _exists(spark, f"{mart_path}/_SUCCESS")):
+    if not (exists(spark, f"{fact_path}/_SUCCESS") and exists(spark, f"{mart_path}/_SUCCESS")):
         write_staging(new_rows, staging_path)
         staged = read_staging(spark, staging_path)
         store_day_partitioned(models.trip_fact(staged, stations), fact_path)

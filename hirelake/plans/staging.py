@@ -139,6 +139,13 @@ def write_staging(rows: DataFrame, path: str) -> None:
                        max_records_per_file=STAGING_FILE_ROWS)
 
 
+def replace_staging(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the staging table at ``path`` whole and return the stored rows."""
+    (rows.to(STAGING_SCHEMA).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("maxRecordsPerFile", STAGING_FILE_ROWS).partitionBy("export_id").parquet(path))
+    return read_staging(rows.sparkSession, path)
+
+
 def read_staging(spark, path: str) -> DataFrame:
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
 

@@ -17,6 +17,8 @@ COLUMNS = {
     "staged_trips": [
         "rental_id", "start_date", "end_date", "startstation_name", "endstation_name", "export_id",
     ],
+    "lake_rows": ["extract_id", "row_no", "names", "fields"],
+    "lake_manifest": ["extract_id", "date_from", "date_to", "row_count"],
     "station_boroughs": ["station_name", "borough"],
     "borough_outlines": ["District", "Geometry"],
     "borough_population": ["id", "borough", "population", "coordinates"],

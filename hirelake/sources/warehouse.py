@@ -6,10 +6,14 @@ session-wide ``partitionOverwriteMode`` never changes what a write replaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
 
 def replace_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Replace the table at ``path`` whole with ``df`` and return the stored rows."""

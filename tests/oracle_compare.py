@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = [
-    "index_pages", "url_catalog", "extract_lines", "manifest_files", "staged_trips",
+    "index_pages", "url_catalog", "extract_lines", "manifest_files", "staged_trips", "lake_rows", "lake_manifest",
     "station_boroughs", "borough_outlines", "borough_population",
 ]
 
