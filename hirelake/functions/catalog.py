@@ -68,3 +68,8 @@ def first_period_date(url: Column | str) -> Column:
 def extract_id(url: Column | str) -> Column:
     """Leading digits of the last path segment plus the lower-case letters after them ('' if none)."""
     return F.regexp_extract(F.substring_index(_c(url), "/", -1), r"^[0-9]+[a-z]*", 0)
+
+
+def url_path(url: Column | str) -> Column:
+    """The URL without scheme, host and leading slashes, so that relative and absolute links are equal."""
+    return F.regexp_replace(_c(url), r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/]*)?/*", "")

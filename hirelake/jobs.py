@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import movements, reports
+from .operators import movements, reconcile, reports
 from .plans import models
 from .session import materialize, warehouse_root
 from .sources.tables import Tables
@@ -69,6 +69,37 @@ def checked_build(spark: SparkSession, data_dir: str, on_failure: str = "error")
                                 t.borough_population, warehouse_root(spark, data_dir), on_failure)
 
 
+def publishable_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires that pass every fact check, stored with the checks' report; held-back hires are stored with their reasons."""
+    from .operators.quality import check_report
+    from .plans.publishing import publishable_fact as split
+    t = _t(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir)}/published_fact"
+    published, held_back = split(t.staged_trips, t.station_boroughs)
+    replace_table(held_back, f"{root}/held_back")
+    fact = replace_table(published, f"{root}/bh_fact")
+    replace_table(check_report("bh_fact", fact, ["rental_id"], models.FACT_CHECK_COLUMNS), f"{root}/checks")
+    return fact
+
+
+def repair_station_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected station seed for the names in use, stored apart from the original; names left out are stored with the reason."""
+    from .plans.publishing import repair_station_mapping as repair
+    t = _t(spark, data_dir)
+    wh = warehouse_root(spark, data_dir)
+    repaired, left_out = repair(t.staged_trips, t.station_boroughs, t.borough_outlines)
+    replace_table(left_out, f"{wh}/dim_boroughs_left_out")
+    return replace_table(repaired, f"{wh}/dim_boroughs_repaired")
+
+
+def publish_mart_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart on the repaired station mapping in one step and report what changed."""
+    from .plans.publishing import publish_mart_version as publish
+    t = _t(spark, data_dir)
+    return publish(t.staged_trips, t.station_boroughs, t.borough_outlines, t.borough_population,
+                   f"{warehouse_root(spark, data_dir)}/published_mart")
+
+
 # ---- reports ------------------------------------------------------------------------------
 
 def top_boroughs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -317,9 +348,23 @@ def select_extracts_by_manifest(spark: SparkSession, data_dir: str, lo: str = AL
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators.harmonize import extract_profile as profile
-    from .sources.manifest import manifest_reconcile as reconcile
+    from .sources.manifest import manifest_reconcile as compare
+    t = _t(spark, data_dir)
+    return compare(t.manifest_files, profile(t.extract_lines))
+
+
+def lake_staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return reconcile.lake_staging_reconcile(t.lake_rows, t.lake_manifest, t.staged_trips)
+
+
+def date_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.date_reading_impact(_t(spark, data_dir).extract_lines)
+
+
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return reconcile(t.manifest_files, profile(t.extract_lines))
+    return reconcile.load_backlog(t.url_catalog, t.extract_lines, t.lake_rows, t.staged_trips)
 
 
 # ---- staging ------------------------------------------------------------------------------
@@ -414,6 +459,15 @@ def rebuild_mart_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(models.borough_year_mart(stored, geo), f"{wh}/bh_core_agg")
 
 
+def recover_dropped_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound records that staging loses, stored whole; lost records that cannot be mended are stored with the reason."""
+    from .plans.recovery import recover_dropped_hires as recover
+    wh = warehouse_root(spark, data_dir)
+    recovered, lost = recover(_t(spark, data_dir).extract_lines)
+    replace_table(lost, f"{wh}/unrecovered_records")
+    return replace_table(recovered, f"{wh}/recovered_trips")
+
+
 # ---- seeds and outlines -------------------------------------------------------------------
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,6 +502,17 @@ def ingest_to_lake(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],
     return stored
 
 
+def ingest_from_listing(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0], hi: str = ALL_DAYS[1]) -> DataFrame:
+    """Save the listing's catalog, then load its extracts named in [lo, hi] into a lake; returns a status per path."""
+    from .plans.ingest import ingest_by_path
+    from .sources.catalog import extract_links, read_url_catalog, write_url_catalog
+    t = _t(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir)}/listed"
+    write_url_catalog(extract_links(t.index_pages), f"{root}/url_catalog")
+    statuses = ingest_by_path(read_url_catalog(spark, f"{root}/url_catalog"), t.extract_lines, lo, hi, f"{root}/lake")
+    return replace_table(statuses, f"{root}/ingest_status")
+
+
 # ---- refreshes ----------------------------------------------------------------------------
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],

@@ -8,6 +8,8 @@ position. Verdicts per file are partial aggregations, so no file's rows meet in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,13 @@ def _field(pos: str) -> Column:
     return F.when(F.col(pos) > 0, F.coalesce(field_at(F.col("fields"), F.col(pos)), F.lit("")))
 
 
-def typed_records(records: DataFrame, layout: DataFrame, month_first: bool = False) -> DataFrame:
-    """Records with raw texts and typed canonical columns, from the broadcast header layout."""
+def typed_records(records: DataFrame, layout: DataFrame, month_first: bool = False, also: Iterable[str] = ()) -> DataFrame:
+    """Records with raw texts and typed canonical columns, from the broadcast header layout.
+
+    ``also`` names further columns of the layout, whose texts are added under those names.
+    """
     lay = broadcast_if_small(layout.select(
-        "url", "fetched_at", "missing", *[f"pos_{c}" for c in CANONICAL]))
+        "url", "fetched_at", "missing", *[f"pos_{c}" for c in [*CANONICAL, *also]]))
     r = records.join(lay, ["url", "fetched_at"]).withColumn("fields", raw_fields("text"))
     r = r.select(
         "url", "fetched_at", "line_no", *[c for c in records.columns if c == "record_no"],
@@ -68,7 +73,7 @@ def typed_records(records: DataFrame, layout: DataFrame, month_first: bool = Fal
         _field("pos_rental_id").alias("id_text"), _field("pos_start_date").alias("start_text"),
         _field("pos_end_date").alias("end_text"),
         _field("pos_startstation_name").alias("start_name"),
-        _field("pos_endstation_name").alias("end_name"))
+        _field("pos_endstation_name").alias("end_name"), *[_field(f"pos_{c}").alias(c) for c in also])
     return typed_texts(r, month_first)
 
 
@@ -125,8 +130,11 @@ class ExtractSet:
         self.layout = small_table(header_layout(self.headers, synonyms))
         self.month_first = month_first
 
+    def records(self) -> DataFrame:
+        return record_lines(self.current)
+
     def typed(self, numbered: bool = False) -> DataFrame:
-        recs = numbered_records(self.current) if numbered else record_lines(self.current)
+        recs = numbered_records(self.current) if numbered else self.records()
         return record_flags(typed_records(recs, self.layout, self.month_first))
 
     def stats(self) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.catalog import clean_url, extract_id, first_period_date, is_extract_url
+from ..functions.catalog import clean_url, extract_id, first_period_date, is_extract_url, url_path
 from ..functions.csv import csv_fields
 from ..operators.harmonize import extract_profile
 from ..session import broadcast_if_small, materialize, small_table
@@ -231,6 +231,21 @@ def ingest_to_lake(catalog: DataFrame, lines: DataFrame, lo: str, hi: str, lake_
     return statuses
 
 
+def ingest_by_path(catalog: DataFrame, lines: DataFrame, lo: str, hi: str, lake_root: str) -> DataFrame:
+    """``ingest_to_lake`` for a catalog of relative and absolute links; returns one status row per ``path``.
+
+    Links and bodies belong together if their paths are equal. Of several bodies, the latest counts,
+    then that with the smaller url.
+    """
+    paths = small_table(catalog.select(url_path(clean_url("url")).alias("url")).distinct())
+    fetches = latest_fetches(lines).select(url_path("url").alias("path"), "url", "fetched_at")
+    latest = fetches.join(paths.select(F.col("url").alias("path")), "path", "left_semi").groupBy("path").agg(
+        F.min_by(F.struct("url", "fetched_at"), F.struct(-F.unix_micros("fetched_at"), "url")).alias("_of"))
+    bodies = lines.join(small_table(latest.select("path", "_of.*")), ["url", "fetched_at"])
+    bodies = bodies.select(F.col("path").alias("url"), "fetched_at", "line_no", "line")
+    return ingest_to_lake(paths, bodies, lo, hi, lake_root).withColumnRenamed("url", "path")
+
+
 def manifest_files(spark: SparkSession, lake_root: str) -> DataFrame:
     """The lake's manifest versions as ``(manifest_id, written_at, body)`` rows (id = version)."""
     versions = spark.read.text(f"{lake_root}/manifest")

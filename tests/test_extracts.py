@@ -155,3 +155,62 @@ def test_missing_names_as_text(spark):
     assert texted.where(F.col("startstation_name").isNull() | F.col("endstation_name").isNull()).count() == 0
     assert texted.where((F.col("startstation_name") == "None") | (F.col("endstation_name") == "None")).count() >= nulls
     assert texted.count() == plain.count()
+
+
+def minutes(start, end):
+    if start is None or end is None:
+        return None
+    return int((end.replace(second=0) - start.replace(second=0)).total_seconds() // 60)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_date_reading_impact(spark, scale):
+    x, want = brute.Extracts(lines_of(scale)), []
+    for url, (_, records) in x.files.items():
+        typed = x.typed(url)
+        if not typed or typed[0]["start_text"] is None or typed[0]["end_text"] is None:
+            continue
+        old = [[brute.parse_time(r[c], True) or brute.parse_time(r[c]) for c in ("start_text", "end_text")] for r in typed]
+        span = lambda times: [f(t for t in times if t).date() if any(times) else None for f in (min, max)]
+        want.append((url, len(records), sum(r["start_date"] != o[0] for r, o in zip(typed, old)),
+                     sum(minutes(r["start_date"], r["end_date"]) != minutes(*o) for r, o in zip(typed, old)),
+                     *span([r["start_date"] for r in typed]), *span([o[0] for o in old])))
+    assert rows_of_spark(jobs.date_reading_impact(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_recover_dropped_hires(spark, scale):
+    x, want = brute.Extracts(lines_of(scale)), []
+    ids = {u: brute.catalog_row(u)["extract_id"] for u in x.files}
+    for url, (header, records) in x.files.items():
+        if not ids[url] or list(ids.values()).count(ids[url]) > 1:
+            continue
+        names, accepted = [n.lower() for n in header.split(",")], x.verdict(url)[0] is None
+        for r, record in zip(x.typed(url), records):
+            if accepted and r["start_date"] and r["end_date"]:
+                continue
+            fields, end = dict(reversed(list(zip(names, brute.split_csv(record))))), r["end_date"]
+            seconds, ms = brute.coerce_id(fields.get("duration", "")), brute.coerce_id(fields.get("total duration (ms)", ""))
+            if end is None and r["start_date"] and (seconds is not None or ms is not None):
+                end = r["start_date"] + pd.Timedelta(milliseconds=ms if seconds is None else seconds * 1000).to_pytimedelta()
+            if r["rental_id"] is not None and r["start_date"] and end:
+                want.append((r["rental_id"], r["start_date"], end, r["start_name"] or None, r["end_name"] or None, ids[url] + ".parquet", r["end_date"] is None))
+    assert want and rows_of_spark(jobs.recover_dropped_hires(spark, data_dir(scale))) == as_counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_load_backlog(spark, scale):
+    read = lambda name, *columns: pd.read_parquet(f"{data_dir(scale)}/{name}.parquet", columns=list(columns))
+    x, staged = brute.Extracts(lines_of(scale)), read("staged_trips", "rental_id", "start_date", "export_id")
+    exports, lake, days = set(staged.export_id), set(read("lake_rows", "extract_id").extract_id), staged.start_date.dt.date
+    rows = {r["url"]: r for r in map(brute.catalog_row, read("url_catalog", "url").url) if r["passes"]}
+    ids, want = [r["extract_id"] for r in rows.values()], []
+    for url, r in rows.items():
+        if r["first_date"] is None or not r["extract_id"] or ids.count(r["extract_id"]) > 1 or r["extract_id"] + ".parquet" in exports:
+            continue
+        until = brute.token_date(r["tokens"][1]) if len(r["tokens"]) > 1 else None
+        status = ("in_lake" if r["extract_id"] in lake else "not_fetched" if url not in x.files else "empty" if not x.files[url][1]
+                  else "rejected" if x.verdict(url)[0] else "ready")
+        want.append((url, r["extract_id"], r["first_date"], until, status,
+                     None if until is None else staged.rental_id[(days >= r["first_date"]) & (days <= until)].nunique()))
+    assert want and rows_of_spark(jobs.load_backlog(spark, data_dir(scale))) == as_counter(want)

@@ -73,3 +73,19 @@ def test_lake_keeps_ids_as_text_and_tells_absent_columns(spark, scratch_dir):
 def test_refresh_ingests_the_catalog_it_saved(spark):
     steps = {r.step: r.rows for r in jobs.end_to_end_refresh(spark, data_dir("sf0.001")).collect()}
     assert steps["catalog"] == steps["listing"] > 0 < steps["ingest_loaded"]
+
+
+def test_links_are_matched_by_path(spark, scratch_dir):
+    # Made up for the test: one file linked three ways and fetched from two mirrors.
+    name = "usage-stats/7JourneyDataExtract01Feb2019-07Feb2019.csv"
+    links = [f"https://x.org/{name}", f"/{name}", name, f"//y.org/{name}", "/usage-stats/8JourneyDataExtract01Feb2019.csv", "/usage-stats/9Extract.csv"]
+    header, record = "Number,Start date,End date,Start station,End station", "{},01/02/2019 10:00,01/02/2019 10:20,A,B"
+    fetched = {("https://x.org/", 1): 1, ("https://z.org/", 2): 3, ("https://y.org/", 2): 2}
+    rows = [(host + name, dt.datetime(2020, 1, day), n, header if n == 1 else record.format(n)) for (host, day), count in fetched.items() for n in range(1, count + 2)]
+    lines = spark.createDataFrame(rows, "url string, fetched_at timestamp, line_no long, line string")
+    catalog = spark.createDataFrame([(u,) for u in links], "url string")
+    for _ in range(2):
+        found = ingest.ingest_by_path(catalog, lines, "2019-01-01", "2019-12-31", scratch_dir).collect()
+        assert sorted((r.path, r.status, r.row_count) for r in found) == [
+            (name, "loaded", 2), ("usage-stats/8JourneyDataExtract01Feb2019.csv", "not_fetched", None), ("usage-stats/9Extract.csv", "bad_token", None)]
+        assert ingest.lake_extracts(spark, scratch_dir).count() == 2
