@@ -369,10 +369,10 @@ def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- staging ------------------------------------------------------------------------------
 
-def _staging_table(spark: SparkSession, data_dir: str, name: str = "staged_trips") -> str:
+def _staging_table(spark: SparkSession, data_dir: str) -> str:
     """A managed staging table, seeded once from the source staging rows, by export."""
     from .plans.staging import write_staging
-    path = f"{warehouse_root(spark, data_dir)}/{name}"
+    path = f"{warehouse_root(spark, data_dir)}/staged_trips"
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
@@ -522,9 +522,7 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_D
     t = _t(spark, data_dir)
     wh = warehouse_root(spark, data_dir)
     geo = models.geo_dimension(t.borough_outlines, t.borough_population)
-    # The refresh alone writes its staging table, so the fact never misses a change to it.
-    return refresh(t.extract_lines, t.station_boroughs, geo, _staging_table(spark, data_dir, "refresh/staged_trips"),
-                   f"{wh}/refresh/bh_fact", f"{wh}/refresh/bh_core_agg", lo, hi)
+    return refresh(t.extract_lines, t.station_boroughs, geo, t.staged_trips, f"{wh}/refresh", lo, hi)
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, lo: str = ALL_DAYS[0],

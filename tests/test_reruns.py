@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake import jobs
-from hirelake.plans.staging import StagedExtracts
+from hirelake.plans import models, refresh
+from hirelake.plans.staging import STAGING_SCHEMA, StagedExtracts, upsert_exports
 from hirelake.session import warehouse_root
 from hirelake.sources.catalog import page_links
 from hirelake.sources.tables import Tables
@@ -69,3 +71,35 @@ def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
 def test_storage_folder_is_the_same_for_every_application(spark):
     active = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     assert os.path.basename(active) not in warehouse_root(spark, "/data")
+
+
+def test_refresh_keeps_its_promise_after_other_windows_and_stops(spark, scratch_dir, monkeypatch):
+    # Made up for the test: two exports, each fetched again with other days; one new export; and a stop.
+    at = dt.datetime(2024, 1, 1)
+    trip = lambda n, day, export: (n, dt.datetime(2019 + n % 3, 2, day, 10), dt.datetime(2019 + n % 3, 2, day, 10, n), "A", "B", export)
+    source = spark.createDataFrame([trip(n, n, f"{1 + n // 5}.parquet") for n in range(1, 10)] + [trip(3, 20, "9.parquet")], STAGING_SCHEMA)
+    bodies = {"1": ["11,02/02/2019 10:00,02/02/2019 10:09,A,B", "12,03/02/2020 10:00,03/02/2020 10:05,B,A"],
+              "2": ["13,05/03/2020 10:00,05/03/2020 10:01,A,B"], "3": ["14,06/04/2021 10:00,06/04/2021 10:20,A,B"]}
+    lines = spark.createDataFrame([(f"https://x.org/{i}x.csv", at, n, line) for i, body in bodies.items() for n, line in enumerate([HEADER, *body], 1)], LINES)
+    stations = spark.createDataFrame([("A", "North"), ("B", "South")], "station_name string, borough string")
+    geo = spark.createDataFrame([("North", "g", 5)], "borough string, geometry string, population long")
+
+    def check(lo, hi):
+        new = StagedExtracts(lines, lo, hi).rows()
+        want = rows_of_spark(models.borough_year_mart(models.trip_fact(upsert_exports(source, new), stations), geo))
+        assert rows_of_spark(refresh.incremental_mart_refresh(lines, stations, geo, source, scratch_dir, lo, hi)) == want
+
+    check("2019-01-01", "2019-12-31")
+    check("2019-01-01", "2020-12-31")
+    check("2020-01-01", "2020-12-31")
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "store_day_partitioned", stop)
+        with pytest.raises(InterruptedError):
+            refresh.incremental_mart_refresh(lines, stations, geo, source, scratch_dir, "2019-01-01", "2019-12-31")
+    check("2020-01-01", "2020-12-31")
+    check("2019-01-01", "2021-12-31")
+    check("2019-01-01", "2019-12-31")  # the third export is gone again
