@@ -21,6 +21,8 @@ from .common import share_package
 from .words import U64, Words, mix, slices
 
 SAMPLES = 128
+_STEP, _ROWS = 16, 2048  # positions and words handled at a time, so that their numbers stay in the processor's cache
+_last: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
 _SCHEMA = ("doc_id long, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, "
            "near_edited double, near_next double")
 
@@ -58,15 +60,39 @@ def fingerprints(texts: list[str], samples: int = SAMPLES) -> np.ndarray:
     count = np.diff(np.r_[first, len(word)])
     word, text = word[first], text[first]
     # The same word with the same count gives the same samples in every text.
-    _, one, back = np.unique(mix(word + count.astype(U64)), return_index=True, return_inverse=True)
+    keys, one, back = np.unique(mix(word + count.astype(U64)), return_index=True, return_inverse=True)
+    table = _sample_table(keys, word[one], count[one], samples)
     begin = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-    step = 16  # positions at a time, to keep the tables small
-    for at in range(0, samples, step):
-        table = _samples(mix(word[one] + U64(at + 1)), 1 + np.log(count[one]), min(step, samples - at))
-        out[text[begin], at:at + step] = np.minimum.reduceat(table[back], begin, axis=0).astype(np.uint16)
+    # A few whole texts at a time, or one long text.
+    cuts = begin[np.unique(np.searchsorted(begin, np.arange(0, len(text), _ROWS)).clip(max=len(begin) - 1))]
+    for low, high in zip(cuts, [*cuts[1:], len(text)]):
+        starts = begin[np.searchsorted(begin, low):np.searchsorted(begin, high)]
+        for at in range(0, samples, _STEP):
+            out[text[starts], at:at + _STEP] = np.minimum.reduceat(table[at // _STEP][back[low:high]], starts - low, axis=0).astype(np.uint16)
     return out
 
 
+def _sample_table(keys: np.ndarray, word: np.ndarray, count: np.ndarray, samples: int) -> list[np.ndarray]:
+    """Samples of words with their counts, in parts of ``_STEP`` positions.
+
+    Most words of one call come again in the next, so the last call's table is kept and looked up.
+    """
+    known, tables = _last.get(samples, (np.zeros(0, dtype=U64), None))
+    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+    old = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+    new, made = np.flatnonzero(~old), []
+    for i, begin in enumerate(range(0, samples, _STEP)):
+        step = min(_STEP, samples - begin)
+        table = np.empty((len(keys), step), dtype=U64)
+        if old.any():
+            table[old] = tables[i][at[old]]
+        for part in np.array_split(new, len(new) // _ROWS + 1):
+            table[part] = _samples(mix(word[part] + U64(begin + 1)), 1 + np.log(count[part]), step)
+        made.append(table)
+    _last[samples] = keys, made
+    return made
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal positions, row by row: an estimate of generalised Jaccard similarity."""
     return (a == b).mean(axis=1)
@@ -86,25 +112,26 @@ def in_turn(docs: DataFrame, ranges: int) -> DataFrame:
     """Rows in descending order of ``doc_id``, cut into ranges, with what follows each range.
 
     Adds ``range``, and ``follows``: 1 for a copy of the row that comes after the range's last (after
-    the last of all comes the first). Partitions hold whole ranges in order. Nulls come last.
+    the last of all comes the first). Each partition holds one range in order. Nulls come last.
     """
+    # Doubles only cut the ranges; within one, ids are compared exactly.
     number = F.coalesce(F.col("doc_id").cast("double"), F.lit(-float(1 << 63)))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (-number).alias("number"))
     cuts = set(rows.approxQuantile("number", [i / ranges for i in range(1, max(2, ranges))], 0.25 / ranges)) or {0.0}
     splits = [-float("inf"), *sorted(cuts), float("inf")]
-    placed = Bucketizer(splits=splits, inputCol="number", outputCol="range").transform(rows)
-    order = [F.col("number"), F.xxhash64("text")]
+    placed = Bucketizer(splits=splits, inputCol="number", outputCol="range").transform(rows).drop("number")
+    placed = placed.withColumn("range", F.col("range").cast("int"))
+    order = [F.col("doc_id").isNull().alias("unnamed"), F.bitwise_not(F.coalesce("doc_id", F.lit(0))).alias("turn"), F.xxhash64("text").alias("tie")]
     # One row for each range: its first, wanted again at the end of the range before.
     heads = sorted(placed.groupBy("range").agg(F.min(F.struct(*order)).alias("head")).collect())
-    before = [(h["range"], *h["head"], heads[i - 1]["range"]) for i, h in enumerate(heads)]
+    before = [(h["range"], h["head"], heads[i - 1]["range"]) for i, h in enumerate(heads)]
     if not before:
         return placed.withColumn("follows", F.lit(0))
-    heads = docs.sparkSession.createDataFrame(before, "range double, head double, tie long, before double")
-    copies = (placed.join(F.broadcast(heads), "range")
-                    .where((F.col("number") == F.col("head")) & (F.xxhash64("text") == F.col("tie")))
-                    .select("doc_id", "text", "number", F.col("before").alias("range"), F.lit(1).alias("follows")))
+    heads = docs.sparkSession.createDataFrame(before, "range int, head struct<unnamed: boolean, turn: long, tie: long>, before int")
+    copies = (placed.join(F.broadcast(heads), "range").where(F.struct(*order) == F.col("head"))
+                    .select("doc_id", "text", F.col("before").alias("range"), F.lit(1).alias("follows")))
     return (placed.withColumn("follows", F.lit(0)).unionByName(copies)
-                  .repartition(ranges, "range").sortWithinPartitions("range", "follows", *order))
+                  .repartitionById(len(splits) - 1, "range").sortWithinPartitions("follows", *order))
 
 
 def compare_with_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:

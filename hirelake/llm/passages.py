@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .common import share_package
 from .words import Words, joined, per_text, slices
@@ -139,5 +140,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = (ids.join(first, ["digest", "sum"]).select("id", "digest", (F.col("id") > F.col("first")).alias("copy"))
                 .join(repeats, "id", "left")
                 .select("id", "digest", "copy", F.when(~F.col("copy"), F.transform(own, lambda p: F.shiftright(p, _TEXT_BITS))).alias("places")))
-    kept = f"rest {rows.schema['rest'].dataType.simpleString()}, text string, n_words long, n_removed long"
+    kept = StructType().add(rows.schema["rest"]).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return rows.join(marks, ["id", "digest"]).select("rest", "text", "copy", "places").mapInArrow(_cut, kept)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import broadcast_if_few
 from .common import share_package, stored
@@ -165,7 +166,9 @@ def judge(docs: DataFrame, line_share: float = LINE_SHARE, line_documents: int =
     """
     common = broadcast_if_few(stored(common_lines(docs, line_share, line_documents)))
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"), "text")
-    schema = f"rest {rows.schema['rest'].dataType.simpleString()}, text string, " + ", ".join(f"{c} long" for c in (*_COUNTS, "host_words"))
+    schema = StructType().add(rows.schema["rest"]).add("text", "string")
+    for count in (*_COUNTS, "host_words"):
+        schema.add(count, "long")
     measured = (rows.join(common, F.col("rest.source").eqNullSafe(F.col("host")), "left")
                     .select("rest", "text", "common").mapInArrow(_measure_all, schema))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -1,9 +1,10 @@
 """Judge web addresses by explicit rules, else by the reputation of their host.
 
 Reputation comes from pages with known outcomes. A host with few of them says little, so its rate
-of bad pages is drawn towards that of its registered domain, the domain's towards its suffix and
-the suffix's towards all pages. How strongly is read off the data: a beta distribution is fitted
-by moments to the rates found one level below (empirical Bayes).
+of bad pages is drawn towards that of the other pages of its registered domain, the domain's towards
+its suffix and the suffix's towards all pages. How strongly is read off the data, once for each level:
+a beta distribution is fitted by moments to how far all hosts, domains or suffixes lie from the rates
+they are drawn towards (empirical Bayes).
 """
 
 from __future__ import annotations
@@ -59,29 +60,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _prior_pages(rate: Column) -> Column:
-    """Pages that the prior of a level weighs, from the spread of the rates one level below.
+def _drawn(rows: DataFrame, above: DataFrame, by: list[str]) -> DataFrame:
+    """Posteriors of ``rows`` (``pages`` and ``bad`` ones of each), drawn towards the posterior of the level ``above``.
 
-    With rates scattered around ``rate`` by more than chance, the prior weighs little.
+    A row's own pages are taken out of its prior, so they count once. The prior weighs as many pages as
+    the scatter of all rows beyond chance allows.
     """
-    chance = F.sum(rate * (1 - rate))
-    seen = F.sum(F.col("pages") * (F.col("bad") / F.col("pages") - rate) ** 2)
-    extra = (seen - chance) / F.sum("pages")
-    weight = F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(MOST_PAGES), F.max(rate * (1 - rate)) / extra - 1))
-    return F.when(extra > 0, weight).otherwise(F.lit(MOST_PAGES))
-
-
-def _posterior(rows: DataFrame) -> DataFrame:
-    return (rows.withColumn("alpha", F.col("rate") * F.col("weight") + F.col("bad"))
-                .withColumn("beta", (1 - F.col("rate")) * F.col("weight") + F.col("pages") - F.col("bad"))
-                .drop("rate", "weight", "pages", "bad"))
-
-
-def _below(rows: DataFrame, above: DataFrame, by: list[str]) -> DataFrame:
-    """Posteriors of ``rows``, whose priors are the posteriors of the level ``above``."""
-    prior = above.select(*by, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("rate"))
-    drawn = rows.join(prior, by)
-    return _posterior(drawn.join(drawn.groupBy(*by).agg(_prior_pages(F.col("rate")).alias("weight")), by))
+    others = (F.col("alpha") - F.col("bad")) / (F.col("alpha") + F.col("beta") - F.col("pages"))
+    rows = rows.join(above.select(*by, "alpha", "beta"), by).withColumn("rate", others)
+    rate, pages = F.col("rate"), F.col("pages")
+    chance = rate * (1 - rate)
+    found = rows.agg(F.sum(pages * (F.col("bad") / pages - rate) ** 2 - chance) / F.sum(pages), F.sum(pages * chance) / F.sum(pages)).first()
+    extra, usual = found[0] or 0.0, found[1] or 0.0
+    weight = min(max(usual / extra - 1, LEAST_PAGES), MOST_PAGES) if extra > 0 else MOST_PAGES
+    return (rows.withColumn("alpha", rate * weight + F.col("bad"))
+                .withColumn("beta", (1 - rate) * weight + pages - F.col("bad")).drop("rate", "pages", "bad"))
 
 
 def reputations(outcomes: DataFrame) -> tuple[DataFrame, float]:
@@ -98,14 +91,15 @@ def reputations(outcomes: DataFrame) -> tuple[DataFrame, float]:
     counts = F.sum("pages").alias("pages"), F.sum("bad").alias("bad")
     by_domain = hosts.groupBy("suffix", "domain").agg(*counts)
     by_suffix = by_domain.groupBy("suffix").agg(*counts)
-    pages, bad = hosts.agg(*counts).first()
-    rate = ((bad or 0) + 0.5) / ((pages or 0) + 1)
-    weight = by_suffix.agg(_prior_pages(F.lit(rate))).first()[0]
-    suffixes = _posterior(by_suffix.withColumn("rate", F.lit(rate)).withColumn("weight", F.lit(weight)))
-    of_domains = _below(by_domain, suffixes, ["suffix"])
-    of_hosts = _below(hosts, of_domains, ["suffix", "domain"])
+    pages, bad = (n or 0 for n in hosts.agg(*counts).first())
+    # Half a good and half a bad page stand for what was known before.
+    alpha, beta = bad + 0.5, pages - bad + 0.5
+    every = by_suffix.select("suffix", F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"))
+    suffixes = _drawn(by_suffix, every, ["suffix"])
+    of_domains = _drawn(by_domain, suffixes, ["suffix"])
+    of_hosts = _drawn(hosts, of_domains, ["suffix", "domain"])
     return stored(of_hosts.unionByName(of_domains, allowMissingColumns=True)
-                          .unionByName(suffixes, allowMissingColumns=True)), rate
+                          .unionByName(suffixes, allowMissingColumns=True)), alpha / (alpha + beta)
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], block_above: float = BLOCK_ABOVE,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hirelake.llm import fingerprints, packing, quality, token_files
+from hirelake.llm import fingerprints, packing, passages, quality, token_files
 from hirelake.llm.codec import Block, Frequencies, decode, encode
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,6 +122,20 @@ def test_edited_texts(spark, odd_docs, no_docs):
     assert alone.near_next == 1.0
 
 
+def test_edited_texts_follow_exact_ids(spark):
+    ids = [*range((1 << 60) + 1, (1 << 60) + 40), -(1 << 63), (1 << 63) - 1, 0]
+    docs = spark.createDataFrame([(i, f"text of {i}") for i in ids], "doc_id long, text string")
+    down = sorted(ids, reverse=True)
+    want = {i: fingerprints.edited(f"text of {i}", f"text of {n}") for i, n in zip(down, down[1:] + down[:1])}
+    assert {r.doc_id: r.edited_text for r in fingerprints.compare_with_edits(docs).collect()} == want
+
+
+def test_columns_whose_names_need_quotes(spark):
+    docs = spark.createDataFrame([(1, "a", own_words(0, 60), "x"), (2, "a", own_words(0, 60), "y")], "doc_id long, source string, text string, `page-url` string")
+    assert sorted(r["page-url"] for r in quality.judge(docs).select("rest.*").collect()) == ["x", "y"]
+    assert sorted((r.rest["page-url"], r.n_removed) for r in passages.remove_repeats(docs).collect()) == [("x", 0), ("y", 60)]
+
+
 def expected_ids(rows):
     made = Tokenizer.from_file(VOCABULARY).encode_batch([r.text or "" for r in rows], add_special_tokens=False)
     return [(r.doc_id, np.array([*x.ids, 1], dtype="<u4")) for r, x in zip(rows, made)]

@@ -1,5 +1,7 @@
 """Main text and reputation of web pages."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from hirelake.llm import extraction, reputation
@@ -89,6 +91,45 @@ def test_reputation_is_shrunk(spark):
     assert got["new.fine.org"].bad_rate < got["a.fine.org"].bad_rate < 0.5
 
 
+def posteriors_plainly(outcomes):
+    """Posterior (alpha, beta) by host, domain and suffix, for hosts of two-label domains."""
+    levels = [lambda h: "", lambda h: h.rsplit(".", 1)[-1], lambda h: ".".join(h.split(".")[-2:]), lambda h: h]
+    found = {"": (sum(b for _, b in outcomes) + 0.5, sum(not b for _, b in outcomes) + 0.5)}
+    out = {}
+    for above, level in zip(levels, levels[1:]):
+        rows = {level(h): [above(h), 0, 0] for h, _ in outcomes}
+        for h, bad in outcomes:
+            rows[level(h)][1] += 1
+            rows[level(h)][2] += bad
+        drawn = {k: (n, b, (found[up][0] - b) / (sum(found[up]) - n)) for k, (up, n, b) in rows.items()}
+        pages = sum(n for n, _, _ in drawn.values())
+        usual = sum(n * r * (1 - r) for n, _, r in drawn.values()) / pages
+        extra = sum(n * (b / n - r) ** 2 - r * (1 - r) for n, b, r in drawn.values()) / pages
+        weight = min(max(usual / extra - 1, 1), 1000) if extra > 0 else 1000
+        found = {k: (r * weight + b, (1 - r) * weight + n - b) for k, (n, b, r) in drawn.items()}
+        out |= {(level(h), levels.index(level)): found[level(h)] for h, _ in outcomes}
+    return out
+
+
+def test_posteriors_equal_plain_computation(spark):
+    """Made up: domains with few and many hosts and pages."""
+    draw = random.Random(3)
+    outcomes = [(f"h{draw.randrange(9)}.d{d}.{'org' if d % 3 else 'net'}", draw.random() < (0.8 if d % 5 == 0 else 0.1)) for d in range(30) for _ in range(draw.randrange(1, 60))]
+    known, _ = reputation.reputations(spark.createDataFrame(outcomes, "host string, bad boolean"))
+    got = {(r.host or r.domain or r.suffix, 3 if r.host else 2 if r.domain else 1): (r.alpha, r.beta) for r in known.collect()}
+    want = posteriors_plainly(outcomes)
+    assert got.keys() == want.keys() and all(abs(a - b) < 1e-9 * max(a, 1) for k in want for a, b in zip(got[k], want[k]))
+
+
+def test_few_pages_of_a_lone_host_block_nothing(spark):
+    """Made up: hosts alone in their domains, with one to three pages, among many that are mostly good."""
+    few = {"one.lone1.org": [True], "two.lone2.org": [True, True], "three.lone3.org": [True, False, False]}
+    outcomes = [(f"h{i}.many{i % 40}.org", i % 10 == 0) for i in range(4000)] + [(h, b) for h, bads in few.items() for b in bads]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(few)], "page_id long, url string")
+    got = reputation.judge(pages, spark.createDataFrame(outcomes, "host string, bad boolean"), ()).collect()
+    assert {r.verdict for r in got} == {"allow"} and all(0 < r.bad_rate < 0.5 for r in got)
+
+
 def test_domains(spark):
     domain, suffix = reputation.domains(F.col("h"))
     rows = spark.createDataFrame([("a.b.co.uk:80",), ("x.example.net",), ("localhost",), ("",)], "h string").select(domain, suffix).collect()
