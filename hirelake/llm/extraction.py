@@ -26,7 +26,7 @@ def features(found: Sequence[Block]) -> list[tuple[float, ...]]:
     """One row for each block: words and link density of the block, the one before and the one after, and its surroundings."""
     own = [(0, 0.0), *[(b.words, b.linked / b.words) for b in found], (0, 0.0)]
     marked = any(b.main for b in found)  # then text elsewhere is hardly the article's
-    return [(*here, *before, *after, b.share, marked and not b.main)
+    return [(*here, *before, *after, b.share, (-1 if b.main else 1) if marked else 0)
             for before, here, after, b in zip(own, own[1:], own[2:], found)]
 
 

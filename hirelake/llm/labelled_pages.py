@@ -50,4 +50,35 @@ PAGES = (
     <div class="newsletter"><p>-Have our best advice sent to you on the first of each month.</p></div></div></body>""",
     """<body><div class="wrap with-sidebar"><main><h1>+Snow in May</h1><p>+Snow fell on the hills last night, for the first time in May since anybody has kept a record
     of it.</p><p>+Sheep were brought down.</p><p>+By noon it had melted.</p></main><div class="widget"><p>-See the pictures that our readers took.</p></div></div></body>""",
+    # Pages that name none of their parts: only words, links and neighbours tell the article.
+    """<body><div><a href="/">-Valley Post</a></div><div>-We store small files on your device to remember what you like. By reading on you agree to this.</div>
+    <div><a href="/t">-Town</a></div><div><a href="/s">-Sport</a></div><div>+The mill wheel turns again</div><div>+After forty years of silence the wheel of the old mill turned again
+    on Saturday, pushed by nothing but the water of the brook that had been led back into its bed.</div><div>+Children cheered.</div><div>+The miller's granddaughter pulled the
+    lever herself, and the first flour was handed out in paper bags to everybody who had come to see it.</div><div><a href="/1">-Bridge closed until the end of March</a></div>
+    <div><a href="/2">-Choir looks for two more tenors</a></div><div><a href="/3">-Why the market moved to Thursday</a></div><div>-(c) Valley Post, all rights reserved</div></body>""",
+    """<body><div><div><a href="/a">-Home</a></div><div><a href="/b">-Recipes</a></div><div><a href="/c">-Letters</a></div></div><div><div>+Plum jam</div><div>+Stone two kilos of ripe plums,
+    cover them with one kilo of sugar, and leave them in a cool place overnight so that the juice runs out.</div><div>+Stir now and then.</div><div>+Boil the fruit for an hour on a low flame, skim it,
+    and fill it hot into clean jars that you close at once and turn upside down.</div><div>+It keeps for two years.</div></div><div><div><a href="/j1">-Pear jam with ginger and lemon</a></div>
+    <div><a href="/j2">-Seven things to do with too many plums when all of your jars are full</a></div></div><div>-Copyright 2019 by the kitchen table club</div><div>-This site uses cookies to count its readers and to keep you signed in.</div></body>""",
+    """<body><div>-Cookies help us to show pages the way you want them. You can refuse them in your browser at any time.</div><div><a href="/x">-Contents</a></div><div><a href="/y">-Search</a></div>
+    <div>+How swifts sleep</div><div>+Swifts sleep on the wing: they climb at dusk to a height of two kilometres or more and glide down slowly with one half of the brain awake.</div><div>+Nobody knew this
+    until a pilot met a flock at night, far above the clouds, that did not move out of his way.</div><div>+They land only to breed.</div><div>+Young birds leave the nest in July and may not touch
+    the ground again for three whole years, in which they cross the desert six times.</div><div><a href="/z1">-Owls that hunt by day and sleep in the barns of the upper valley</a></div><div><a href="/z2">-A year in the life of a wren</a></div>
+    <div>-Copyright by the bird friends of the lower valley</div></body>""",
+    """<body><div><a href="/h">-Home</a></div><div><a href="/w">-Weather</a></div><div>+Ice on the canal</div><div>+Thick ice has covered the canal since Tuesday, and the lock keepers have put away their
+    poles and sit by the stove until a thaw comes from the west.</div><div>+No barge moves.</div><div>+In the harbour basin the skippers have strung lamps between their masts, and in the evenings people skate
+    below them to the music of an old radio.</div><div><a href="/n1">-Lock fees rise in spring</a></div><div><a href="/n2">-New ferry for the upper lake</a></div><div><a href="/n3">-Skates for hire at the pier</a></div>
+    <div>-All rights reserved. No part may be copied.</div></body>""",
+    # Pages that end with the article.
+    """<body><div><a href="/">-Notes</a></div><h1>+On buttons</h1><p>+A coat needs five buttons, and the lowest one should never be closed, or so my tailor says.</p><p>+He may be right.</p></body>""",
+    """<article><p>+Two lines came by telegraph this morning.</p><p>+The pass is open, and the post will leave on Sunday with the first sledge.</p></article>""",
+    """<p>+The well is dry.</p>""",
+    """<main><h1>+Minutes</h1><ul><li>+The roof will be mended in June.</li><li>+Nobody objected.</li></ul></main>""",
+    """<div>+The night train</div><div>+It leaves at ten and has one sleeping car, whose guard makes tea for whoever is still awake at the border.</div><div>+Bring your own cup, for he has only three.</div>""",
+    # Articles with whole lines of links.
+    """<article><h1>+The dyke report</h1><p>+The commission has looked at all nine kilometres of the dyke and found it sound but for one stretch.</p>
+    <p>+<a href="/r">The whole report with maps and tables of the nine kilometres</a></p><p>+Work on that stretch begins in autumn, when the birds have left, and should end before the first storms.</p>
+    <p>+<a href="/m">Minutes of the last meeting of the commission in the old town hall</a></p><p>+The town pays.</p><p>+Whoever has questions may bring them to the next meeting, on the first Monday of the month.</p></article>""",
+    """<main><p>+Three letters reached us this week, and we print them as they came.</p><p>+<a href="/l">To the editor, on the noise of the bells at night</a></p><p>+I sleep well, and so does my dog, since we moved
+    away from the church and into the house by the railway line.</p></main><div><a href="/o">-Older letters</a></div>""",
 )

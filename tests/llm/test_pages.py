@@ -54,6 +54,43 @@ def test_held_out_pages():
     assert right / total >= 0.9
 
 
+# Made up for the test, and labelled like the training pages: no element names its part.
+PLAIN = (
+    """<div><a href=/>-Coast Herald</a></div><div>-This page sets cookies to learn which stories you like. Read on if that is fine with you.</div><div><a href=/a>-Latest</a></div>
+    <div>+Whale seen off the pier</div><div>+A young whale swam up to the pier on Friday morning and stayed for an hour, while the anglers pulled in their lines and watched it without a word.</div>
+    <div>+Then it left.</div><div>+Whales have not been seen so close to the town since the war, said the harbour master, who wrote the visit down in his book.</div>
+    <div><a href=/1>-Storm takes roof off the boat house</a></div><div><a href=/2>-Three prizes for the smokehouse</a></div><div>-(c) 2021 Coast Herald, all rights reserved</div>""",
+    """<div><a href=/>-Index</a></div><div><a href=/q>-Questions</a></div><div>+Why clocks go clockwise</div><div>+The shadow of a sundial in the north moves from west over north to east, and the
+    first clockmakers let the hands follow the way that everybody knew.</div><div>+It could have been otherwise.</div><div>+A clock on the town hall of a southern city has run backwards for ten years
+    now, and people there say they have got used to it.</div><div><a href=/3>-Why a mile is longer at sea</a></div><div><a href=/4>-Who invented the week</a></div><div>-Copyright by the curious club</div>""",
+)
+
+
+def test_neighbours_tell_the_article_on_plain_pages():
+    tree = extraction.trained()
+    assert {f for f, *_ in tree} & {2, 3, 4, 5}  # words and links of the blocks before and after
+    found = [(extraction.in_article(tree, row), b.text) for page in PLAIN for b, row in zip(blocks(page), extraction.features(blocks(page)))]
+    assert sum(inside == text.startswith("+") for inside, text in found) >= 0.9 * len(found), found
+
+
+def test_paragraphs_after_links_stay():
+    """Made up: a line within the article that is one long link."""
+    link = '<p><a href="/x">All songs of the evening in the order in which they were sung</a></p>'
+    texts = ["The choir sang for two hours in the cold barn.", "Nobody left before the end, although the wind blew through the boards.", "They sing again on Sunday."]
+    page = f"<article><h1>Songs in a barn</h1><p>{texts[0]}</p>{link}<p>{texts[1]}</p><p>{texts[2]}</p></article><footer>Imprint</footer>"
+    found = extraction.main_text(page, extraction.trained())
+    assert all(t in found for t in texts)
+
+
+def test_article_at_the_end_of_a_page():
+    """Made up: nothing follows the last paragraph, long or short."""
+    tree = extraction.trained()
+    long = "The lamp in the tower was lit for the last time on the first of May, and since then ships have found their way without it."
+    for last in (long, "It is dark now.", "Good night."):
+        for page in ("<article><p>{0}</p><p>{1}</p></article>", "<div><a href=/>Home</a></div><main><h2>The lamp</h2><p>{0}</p><p>{1}</p></main>", "<p>{0}</p><p>{1}</p>"):
+            assert extraction.main_text(page.format(long, last), tree).endswith(f"{long}\n\n{last}")
+
+
 def test_extract_odd_rows(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (2, "", ""), (3, "v", "<article><p>cut off <a href='")]
     got = extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
