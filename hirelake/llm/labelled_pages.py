@@ -77,8 +77,8 @@ PAGES = (
     """<div>+The night train</div><div>+It leaves at ten and has one sleeping car, whose guard makes tea for whoever is still awake at the border.</div><div>+Bring your own cup, for he has only three.</div>""",
     # Articles with whole lines of links.
     """<article><h1>+The dyke report</h1><p>+The commission has looked at all nine kilometres of the dyke and found it sound but for one stretch.</p>
-    <p>+<a href="/r">The whole report with maps and tables of the nine kilometres</a></p><p>+Work on that stretch begins in autumn, when the birds have left, and should end before the first storms.</p>
+    <p>+<a href="/r">The whole report of the commission with maps and tables of the nine kilometres and of all eleven sluices</a></p><p>+Work on that stretch begins in autumn, when the birds have left, and should end before the first storms.</p>
     <p>+<a href="/m">Minutes of the last meeting of the commission in the old town hall</a></p><p>+The town pays.</p><p>+Whoever has questions may bring them to the next meeting, on the first Monday of the month.</p></article>""",
-    """<main><p>+Three letters reached us this week, and we print them as they came.</p><p>+<a href="/l">To the editor, on the noise of the bells at night</a></p><p>+I sleep well, and so does my dog, since we moved
+    """<main><p>+Three letters reached us this week, and we print them as they came.</p><p>+<a href="/l">To the editor, on the noise of the bells at night and on those who pull their ropes before dawn</a></p><p>+I sleep well, and so does my dog, since we moved
     away from the church and into the house by the railway line.</p></main><div><a href="/o">-Older letters</a></div>""",
 )
