@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import share_package, stored
+from .common import share_package, written
 from .components import components
 from .words import U64, Words, mix, slices
 
@@ -135,11 +135,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * either))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id", "digest")
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
+    texts = written(docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
                        .join(wanted, (F.col("hash") == F.col("digest")) & F.col("id").eqNullSafe(F.col("doc_id")))
                        .select("node", "text").dropDuplicates(["node"]))
     side = lambda s: texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long"))
+    return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -151,24 +151,27 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     an empty table gives an empty one.
     """
     share_package(docs.sparkSession)
-    sets = stored(prefixes(docs, percent))
-    nodes = stored(sets.where("node IS NOT NULL").groupBy("node").agg(
+    sets = written(prefixes(docs, percent))
+    nodes = written(sets.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "digest", "n", "parts")).alias("one")).select("node", "one.*"))
+    # One row for each set: copies would fill the lists of their shingles.
     # place: rarer shingles before this one, then the size of the set
-    postings = (sets.where("node IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
+    postings = (sets.where("node IS NOT NULL").select("node", "n", "prefix").dropDuplicates(["node"])
+                    .select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
                     .select("shingle", "node", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("n")).alias("place")))
-    centres = (postings.groupBy("shingle").agg(F.min(F.struct("place", "node")).alias("centre"), F.min("node").alias("low"), F.max("node").alias("high"))
-                       .where("low <> high").select(F.col("shingle").alias("common"), F.col("centre.node").alias("centre")))
-    met = stored(postings.join(centres, F.col("shingle") == F.col("common")).select("shingle", "node", "place", "centre").distinct())
+    # Windows find a list's centre and keep its rows in one shuffle; a grouping joined back takes two.
+    same = Window.partitionBy("shingle")
+    met = written(postings.select("*", F.count("*").over(same).alias("holders"), F.min(F.struct("place", "node")).over(same).alias("centre"))
+                         .where("holders > 1").select("shingle", "node", "place", F.col("centre.node").alias("centre")))
     pairs = met.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    compared = stored(_alike(pairs, nodes, percent))
+    compared = written(_alike(pairs, nodes, percent))
     links = _verified(compared, docs, nodes, percent)
 
     groups = components(links)
     grouped = met.join(groups, "node", "left").select(
         "shingle", "node", F.coalesce("component", "node").alias("group"), F.shiftright("place", 32).alias("at"), F.col("place").bitwiseAND((1 << 32) - 1).alias("n"))
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("shingle")
-    apart = stored(grouped.join(mixed, "shingle"))
+    apart = written(grouped.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high"))
+                          .where("low <> high").drop("low", "high"))
     x, y = apart.alias("x"), apart.alias("y")
     # Shingles that two sets have in common from here on, against those they need.
     room = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
@@ -176,7 +179,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                      & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
                      & ((100 + percent) * room >= percent * (F.col("x.n") + F.col("y.n"))))
                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = _verified(stored(_alike(across.join(compared, ["a", "b"], "left_anti"), nodes, percent)), docs, nodes, percent)
+    more = _verified(written(_alike(across.join(compared, ["a", "b"], "left_anti"), nodes, percent)), docs, nodes, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.llm import passages, similar
+from hirelake.llm.common import chosen, written
 from hirelake.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,3 +98,19 @@ def test_pipeline(spark, odd_docs, no_docs, documents):
             assert kept.columns == docs.columns
             assert {r.doc_id for r in kept.select("doc_id").collect()} <= {r.doc_id for r in docs.select("doc_id").collect()}
         corpus_pipeline.packed_sequences(spark, docs, "").count()
+
+
+def test_chosen_rows(spark):
+    schema = "doc_id long, text string, `page-url` string"
+    docs = spark.createDataFrame([(None, "a", "x"), (0, "a", "y"), (1, None, "z"), (1, None, "z"), (1, "b", "w")], schema)
+    keys = docs.where("text = 'a' AND doc_id IS NULL OR doc_id = 1 AND text IS NULL").select("doc_id", F.xxhash64("text").alias("digest"))
+    assert sorted(r["page-url"] for r in chosen(docs, keys).select("doc.*").collect()) == ["x", "z"]
+
+
+def test_written_tables(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    counts = written(spark.range(100).groupBy((F.col("id") % 3).alias("rest")).count())
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, counts.collect())) == [(0, 34), (1, 33), (2, 33)]
+    assert written(counts.where("rest > 5")).count() == 0
+    assert spark.conf.get(setting) == before
