@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.catalog import extract_id
-from ..operators.harmonize import SYNONYMS, ExtractSet, file_stats, record_flags, typed_texts, verdicts
+from ..operators.harmonize import SYNONYMS, ExtractSet, file_stats, record_flags, timed_rows, typed_texts, verdicts
 from ..session import broadcast_if_few, broadcast_if_small, materialize
 from ..sources.warehouse import replace_partitions
 from .ingest import lake_extracts
@@ -76,14 +76,13 @@ class StagedExtracts:
         instead, as loads that turned missing values into text did.
         """
         t = self.typed.join(broadcast_if_few(self.accepted), ["url", "fetched_at"])
-        t = t.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
 
         def name(c: str) -> Column:
             missing = F.nullif(F.col(c), F.lit(""))
             return missing if null_text is None else F.coalesce(missing, F.lit(null_text))
 
-        return t.select(
-            "rental_id", "start_date", "end_date",
+        return timed_rows(
+            t, "rental_id", "start_date", "end_date",
             name("start_name").alias("startstation_name"),
             name("end_name").alias("endstation_name"),
             "export_id").to(STAGING_SCHEMA)
