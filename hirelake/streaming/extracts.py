@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.catalog import extract_id
-from ..operators.harmonize import ExtractSet, file_stats, verdicts
+from ..operators.harmonize import ExtractSet, file_stats, timed_rows, verdicts
 from ..plans.staging import STAGING_COLUMNS
-from ..session import small_table
+from ..session import broadcast_if_few, small_table
 from .exact_groups import run_stream
 
 FETCH_SCHEMA = T.StructType([
@@ -49,16 +49,16 @@ def stage_batch(lines: DataFrame, root: str, batch_id: int) -> None:
     """Stage the fetches of one batch into ``fetches/`` and ``rows/``."""
     x = ExtractSet(landed_fetches(lines, root, batch_id))
     typed = x.typed()
-    v = verdicts(x.layout, file_stats(typed)).withColumn("extract_id", extract_id("url"))
+    # one row per fetch, from all its records: computed once for the verdicts and for the rows
+    v = small_table(verdicts(x.layout, file_stats(typed)).withColumn("extract_id", extract_id("url")))
     v.select("url", "fetched_at", "extract_id", "reason", F.col("bad_rows").cast("long")).write.mode(
         "overwrite").parquet(f"{root}/fetches/batch_id={batch_id}")
-    ok = v.where(F.col("reason").isNull()).select("url", "fetched_at", "extract_id")
-    rows = (typed.join(ok, ["url", "fetched_at"])
-                 .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-                 .select("url", "fetched_at", "rental_id", "start_date", "end_date",
-                         F.nullif(F.col("start_name"), F.lit("")).alias("startstation_name"),
-                         F.nullif(F.col("end_name"), F.lit("")).alias("endstation_name"),
-                         F.concat("extract_id", F.lit(".parquet")).alias("export_id")))
+    ok = broadcast_if_few(v.where(F.col("reason").isNull()).select("url", "fetched_at", "extract_id"))
+    rows = timed_rows(typed.join(ok, ["url", "fetched_at"]),
+                      "url", "fetched_at", "rental_id", "start_date", "end_date",
+                      F.nullif(F.col("start_name"), F.lit("")).alias("startstation_name"),
+                      F.nullif(F.col("end_name"), F.lit("")).alias("endstation_name"),
+                      F.concat("extract_id", F.lit(".parquet")).alias("export_id"))
     rows.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
 
 

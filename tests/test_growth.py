@@ -32,3 +32,11 @@ def test_staged_records_are_split_once(lines):
     rows = staging.stage_trips(lines, "1900-01-01", "2999-12-31").rows()
     assert sorted((r.rental_id, r.endstation_name) for r in rows.collect()) == [(1, "Mill, East"), (2, "Mill, East")]
     assert plan(rows).count("regexp_extract_all") == 1
+
+
+def test_streamed_fetches_are_judged_once(spark, lines, scratch_dir, monkeypatch):
+    judged = []
+    monkeypatch.setattr(extracts, "small_table", lambda df: judged.append(df.columns) or small_table(df))
+    extracts.stage_batch(lines, scratch_dir, 0)
+    assert [c for c in judged if "reason" in c]
+    assert extracts.staged_result(spark, scratch_dir).count() == 2
