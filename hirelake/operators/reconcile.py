@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.catalog import clean_url, extract_id, is_extract_url, period_tokens, token_date
 from ..functions.ids import coerce_rental_id
 from ..functions.times import parse_trip_time
 from ..functions.trips import duration_minutes
-from ..session import broadcast_if_few, broadcast_if_small, materialize
+from ..session import broadcast_if_few, broadcast_if_small, dealt, materialize
 from ..sources.catalog import catalog_rejects
 from .harmonize import ExtractSet, typed_records
 from .lake_records import record_texts
@@ -71,9 +71,15 @@ def load_backlog(catalog: DataFrame, lines: DataFrame, lake: DataFrame, staged:
     # Every latest fetch has a line; one without a header line counts as empty.
     fetched = extracts.current.select("url").distinct().join(
         extracts.verdicts().select("url", "records", F.col("reason").isNotNull().alias("_bad")), "url", "left")
-    days = waiting.where("period_to >= period_from").select("url", F.explode(F.sequence("period_from", "period_to")).alias("day"))
-    hires = staged.select(F.to_date("start_date").alias("day"), "rental_id").distinct()
-    covered = hires.join(broadcast_if_small(days), "day").groupBy("url").agg(F.count_distinct("rental_id").alias("_hires"))
+    # A hire with several days counts on the first that lies in a period: the one whose day before is earlier
+    # than the period. So periods meet counts per pair of days, however many of them share their hires.
+    days = waiting.where("period_to >= period_from").select("url", "period_from", F.explode(F.sequence("period_from", "period_to")).alias("day"))
+    hires = dealt(staged.where("rental_id is not null").select(F.to_date("start_date").alias("day"), "rental_id"), staged.count(), "rental_id")
+    before = F.lag("day").over(Window.partitionBy("rental_id").orderBy("day"))
+    counts = (hires.withColumn("before", before).where("day is not null and (before is null or before < day)")
+                   .groupBy("day", "before").agg(F.count(F.lit(1)).alias("n")))
+    covered = (counts.join(broadcast_if_small(days), "day").where("before is null or before < period_from")
+                     .groupBy("url").agg(F.sum("n").alias("_hires")))
     status = (F.when(F.col("_lake"), "in_lake").when(F.col("_fetched").isNull(), "not_fetched")
                .when(F.coalesce("records", F.lit(0)) == 0, "empty").when(F.col("_bad"), "rejected").otherwise("ready"))
     return (waiting.join(in_lake, "extract_id", "left").join(fetched.withColumn("_fetched", F.lit(True)), "url", "left").join(covered, "url", "left")

@@ -40,3 +40,19 @@ def test_streamed_fetches_are_judged_once(spark, lines, scratch_dir, monkeypatch
     extracts.stage_batch(lines, scratch_dir, 0)
     assert [c for c in judged if "reason" in c]
     assert extracts.staged_result(spark, scratch_dir).count() == 2
+
+
+def staged(spark, days):
+    """One hire of five minutes for each (id, day of January 2020)."""
+    start = lambda day: dt.datetime(2020, 1, day, 9)
+    return spark.createDataFrame([(n, start(d), start(d) + dt.timedelta(minutes=5), "Dock", "Mill", "9.parquet") for n, d in days], STAGED)
+
+
+def test_backlog_counts_hires_of_several_days_once(spark, lines, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    catalog = spark.createDataFrame([(1, URL.format(1)), (2, URL.format(3).replace("01Jan2020", "05Jan2020"))], "line_no long, url string")
+    lake = spark.createDataFrame([], "extract_id string, row_no long, names array<string>, fields array<string>")
+    hires = staged(spark, [(1, 1), (1, 6), (1, 6), (2, 3), (3, 6), (3, 7), (4, 20), (None, 6)])
+    found = reconcile.load_backlog(catalog, lines, lake, hires)
+    assert sorted((r.extract_id, r.period_hires) for r in found.collect()) == [("1", 3), ("3", 2)]
+    assert "Repartition" in plan(found)
