@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import fold_station_name
 from ..functions.times import is_blank
 from ..functions.trips import station_key
-from ..session import broadcast_if_few, broadcast_if_small, materialize
+from ..session import broadcast_if_few, broadcast_if_small, dealt, materialize
 from .harmonize import SYNONYMS
 from .lake_records import BIKE, typed_lake_records
 
@@ -43,18 +43,21 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
 
     A hire is under way from its start up to, but not including, its end. Copies count once.
     """
-    hires = trips.where("end_date > start_date").select("rental_id", "start_date", "end_date").distinct()
-    changes = materialize(hires.select(_changes(
+    rows = trips.count()
+    valid = trips.where("end_date > start_date").select("rental_id", "start_date", "end_date")
+    hires = dealt(valid, rows, "rental_id", "start_date", "end_date").distinct()
+    changes = hires.select(_changes(
         F.struct(F.col("start_date").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("end_date").alias("at"), F.lit(-1).alias("change")))).groupBy("at").agg(F.sum("change").alias("change")))
+        F.struct(F.col("end_date").alias("at"), F.lit(-1).alias("change"))))
     # Every day begins with a moment of its own, which may carry hires over from the day before.
-    span = changes.agg(F.sequence(F.to_date(F.min("at")), F.to_date(F.max("at"))).alias("days")).select(F.explode("days").alias("day"))
-    midnights = span.select(F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).cast("long").alias("change"))
-    moments = changes.unionByName(midnights).groupBy("at").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("at"))
+    span = valid.agg(F.sequence(F.to_date(F.min("start_date")), F.to_date(F.max("end_date"))).alias("days")).select(F.explode("days").alias("day"))
+    midnights = span.select(F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"))
+    moments = materialize(dealt(changes.unionByName(midnights), 2 * rows, "at").groupBy("at").agg(F.sum("change").alias("change"))
+                          .withColumn("day", F.to_date("at")))
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row for each calendar day
     days = moments.groupBy("day").agg(F.sum("change").alias("sum")).select("day", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("carried"))
     within = Window.partitionBy("day").orderBy("at")
-    under_way = moments.withColumn("so_far", F.sum("change").over(within)).join(days, "day").select(
+    under_way = dealt(moments, 2 * rows, "day").withColumn("so_far", F.sum("change").over(within)).join(broadcast_if_few(materialize(days)), "day").select(
         "day", "at", (F.col("carried") + F.col("so_far")).alias("hires"))
     return (under_way.groupBy("day").agg(F.max("hires").alias("peak_hires"), F.min_by("at", F.struct(-F.col("hires"), "at")).alias("peak_at"))
                      .where("peak_hires > 0"))

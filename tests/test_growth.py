@@ -56,3 +56,12 @@ def test_backlog_counts_hires_of_several_days_once(spark, lines, monkeypatch):
     found = reconcile.load_backlog(catalog, lines, lake, hires)
     assert sorted((r.extract_id, r.period_hires) for r in found.collect()) == [("1", 3), ("3", 2)]
     assert "Repartition" in plan(found)
+
+
+def test_tasks_get_a_bounded_number_of_hires(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    hires = staged(spark, [(n, 1 + n % 9) for n in range(60)])
+    assert session.dealt(hires, 60, "rental_id").rdd.getNumPartitions() == 30
+    peaks = movements.peak_bikes_in_use(hires)
+    assert "Repartition" in plan(peaks)
+    assert {r.day.day: r.peak_hires for r in peaks.collect()} == {d: 7 if d <= 6 else 6 for d in range(1, 10)}
