@@ -88,20 +88,22 @@ def lake_column_name(name: Column, position: Column) -> Column:
 
 def lake_headers(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """``url``, ``fetched_at`` and lake column names in header order (``_names``) of the profiled extracts."""
-    headers = current_headers(current_lines(lines, broadcast_if_small(profiles.select("url", "fetched_at"))))
+    headers = current_headers(current_lines(lines, small_table(profiles.select("url", "fetched_at"))))
     return small_table(headers.select(
         "url", "fetched_at", F.transform("names", lambda n, i: lake_column_name(n, i + 1)).alias("_names")))
 
 
 def lake_records(lines: DataFrame, profiles: DataFrame, columns: list[str]) -> DataFrame:
     """Records of the profiled extracts as lake rows: one text column per name in ``columns``."""
-    current = current_lines(lines, broadcast_if_small(profiles.select("url", "fetched_at")))
-    heads = broadcast_if_small(lake_headers(lines, profiles).join(profiles.select("url", "extract_id"), "url"))
-    recs = record_lines(current).join(heads, ["url", "fetched_at"]).withColumn("_f", csv_fields("text"))
+    # one row per extract, measured: records then meet it where they are read and are never gathered by extract
+    places = F.array(*[F.array_position("_names", F.lit(c)).cast("int") for c in columns])
+    heads = small_table(lake_headers(lines, profiles).join(profiles.select("url", "extract_id"), "url")
+                        .select("url", "fetched_at", "extract_id", places.alias("_places")))
+    recs = record_lines(lines).join(heads, ["url", "fetched_at"]).withColumn("_f", csv_fields("text"))
     cols = []
-    for c in columns:
-        pos = F.array_position("_names", F.lit(c))
-        cols.append(F.when(pos > 0, F.coalesce(F.try_element_at("_f", pos.cast("int")), F.lit("")))
+    for i, c in enumerate(columns):
+        pos = F.get("_places", F.lit(i))
+        cols.append(F.when(pos > 0, F.coalesce(F.try_element_at("_f", pos), F.lit("")))
                      .alias(c))
     return recs.select("extract_id", "line_no", "fetched_at", *cols)
 

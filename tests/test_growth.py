@@ -42,6 +42,14 @@ def test_streamed_fetches_are_judged_once(spark, lines, scratch_dir, monkeypatch
     assert extracts.staged_result(spark, scratch_dir).count() == 2
 
 
+def test_lake_columns_are_found_once_per_extract(spark, lines):
+    catalog = spark.createDataFrame([(1, URL.format(1)), (2, URL.format(2))], "line_no long, url string")
+    _, profiles = ingest.ingest_plan(catalog, lines, "1900-01-01", "2999-12-31")
+    records = ingest.lake_records(lines, profiles, ["rental id", "endstation name", "bike number"])
+    assert sorted(tuple(r)[3:] for r in records.collect()) == [("1", "Mill, East", None), ("10", "", None), ("2", "Mill, East", None), ("20", "", None)]
+    assert "array_position" not in plan(records)
+
+
 def staged(spark, days):
     """One hire of five minutes for each (id, day of January 2020)."""
     start = lambda day: dt.datetime(2020, 1, day, 9)
