@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .common import share_package
+from .common import share_package, written
 from .words import Words, joined, per_text, slices
 
 WINDOW = 50
@@ -126,8 +126,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = (anchors.groupBy("anchor").agg(F.min("short").alias("low"), F.max("short").alias("high"))
                      .where("low <> high").select("anchor"))
     places = anchors.join(shared, "anchor").groupBy("short").agg(F.collect_set("place").alias("places"))
-    near = (places.join(first.withColumn("short", F.col("digest").bitwiseAND(_SHORT)), "short")
-                  .select(F.col("first").alias("id"), "digest", "places"))
+    # Written, so that the shuffled anchors are gone before the texts are shuffled.
+    near = written(places.join(first.withColumn("short", F.col("digest").bitwiseAND(_SHORT)), "short")
+                         .select(F.col("first").alias("id"), "digest", "places"))
     # All columns of ``rows`` are asked for, so that both joins with the texts can share one shuffle.
     windows = rows.join(near, ["id", "digest"]).select(*rows.columns, "places").mapInArrow(_windows, "window long, id long, place long")
     holders = (windows.groupBy("window").agg(F.min("id").alias("holder"), F.max("id").alias("last"))

@@ -114,3 +114,8 @@ def test_written_tables(spark):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, counts.collect())) == [(0, 34), (1, 33), (2, 33)]
     assert written(counts.where("rest > 5")).count() == 0
     assert spark.conf.get(setting) == before
+
+
+def test_anchors_are_gone_before_texts_are_cut(spark, documents):
+    plan = passages.remove_repeats(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert "window" in plan and "anchor" not in plan
