@@ -33,17 +33,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
 
 def day_partitioned(fact: DataFrame, day_col: str = "start_day", time_col: str = "start_date",
-                    cluster_col: str = "startstation_borough", tie_col: str = "rental_id") -> DataFrame:
-    """Lay out fact rows for a per-day partitioned write, ordered by ``cluster_col`` within a day.
+                    cluster_col: str = "startstation_borough") -> DataFrame:
+    """Lay out fact rows for a per-day partitioned write, ordered by ``cluster_col`` within each file.
 
-    Range partitioning on (day, cluster, tie) keeps each day in few files while splitting a
-    hot day or hot cluster value over several tasks; the tie column breaks up a single hot
-    (day, cluster) pair. Adaptive execution merges small ranges, so the shuffle setting may be
-    as high as the largest fact needs.
+    Rebalancing by day keeps each day in one file, while adaptive execution splits a hot day over
+    several tasks and merges small ones. Unlike ranges, it needs no sample, for which the fact would be
+    computed twice.
     """
     out = fact.withColumn(day_col, F.to_date(F.col(time_col)))
-    return (out.repartitionByRange(day_col, cluster_col, tie_col)
-               .sortWithinPartitions(day_col, cluster_col))
+    return out.hint("rebalance", day_col).sortWithinPartitions(day_col, cluster_col)
 
 
 def store_day_partitioned(fact: DataFrame, path: str, day_col: str = "start_day",
@@ -52,8 +50,7 @@ def store_day_partitioned(fact: DataFrame, path: str, day_col: str = "start_day"
     """Store a fact partitioned by day and ordered by ``cluster_col`` within each day.
 
     ``mode='static'`` replaces the whole table; ``'dynamic'`` replaces only the days present.
-    With ``observation``, the ``metrics`` are observed during the write itself; they sit
-    above the range exchange so that its sampling pass does not count rows twice.
+    With ``observation``, the ``metrics`` are observed during the write itself.
     """
     laid = day_partitioned(fact, day_col, time_col, cluster_col)
     if observation is not None:

@@ -1,13 +1,15 @@
 """Work that must stay in proportion to the input: how often records are parsed and how many rows a task gets."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from hirelake import session
 from hirelake.operators import movements, reconcile
-from hirelake.plans import ingest, staging
+from hirelake.plans import ingest, models, staging
 from hirelake.session import small_table
+from hirelake.sources.warehouse import store_day_partitioned
 from hirelake.streaming import extracts
 
 URL = "https://example.org/usage-stats/{}CycleHireExtract01Jan2020-07Jan2020.csv"
@@ -73,3 +75,23 @@ def test_tasks_get_a_bounded_number_of_hires(spark, monkeypatch):
     peaks = movements.peak_bikes_in_use(hires)
     assert "Repartition" in plan(peaks)
     assert {r.day.day: r.peak_hires for r in peaks.collect()} == {d: 7 if d <= 6 else 6 for d in range(1, 10)}
+
+
+def test_code_for_a_record_is_small_enough_to_be_compiled(spark, lines, capsys):
+    rows = staging.stage_trips(lines, "1900-01-01", "2999-12-31").rows()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its code before it runs
+    try:
+        rows.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_fact_is_computed_once_for_its_days(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+    hires = staged(spark, [(n, 1 + n % 9) for n in range(60)])
+    counted = spark.createDataFrame(hires.rdd.map(lambda r: seen.add(1) or r), hires.schema)
+    stations = spark.createDataFrame([("Dock", "North")], "station_name string, borough string")
+    store_day_partitioned(models.trip_fact(counted, stations), scratch_dir)
+    assert seen.value == spark.read.parquet(scratch_dir).count() == 60
