@@ -61,7 +61,9 @@ def incremental_mart_refresh(lines: DataFrame, stations: DataFrame, geo: DataFra
     fresh = new_rows.select("export_id").distinct()
     earlier = _recorded(spark, f"{root}/reloaded", "export_id", "string")
     back = earlier.join(fresh, "export_id", "left_anti")
-    rows = materialize(new_rows.unionByName(source.join(broadcast_if_few(back), "export_id", "left_semi").select(*new_rows.columns)))
+    rows = new_rows
+    if not back.isEmpty():
+        rows = materialize(new_rows.unionByName(source.join(broadcast_if_few(back), "export_id", "left_semi").select(*new_rows.columns)))
     changed = materialize(earlier.union(fresh).distinct())
     replace_table(changed, f"{root}/reloaded")
 
